@@ -48,3 +48,52 @@ def test_job_matches_sql(spark, job, sql, sf):
     import os
     tables_dir = os.path.join(DATA_ROOT, "odd" if sf == "odd" else f"sf{sf}")
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
+
+
+from marquee.plans import ingest as ing
+from marquee.plans import modelling as mo
+
+MODEL_CASES = [
+    (mo.movie_effect, mo.MOVIE_EFFECT_SQL),
+    (mo.user_effect, mo.USER_EFFECT_SQL),
+    (mo.genre_effect, mo.GENRE_EFFECT_SQL),
+    (mo.release_year_effect, mo.RELEASE_YEAR_EFFECT_SQL),
+    (mo.variety_effect, mo.VARIETY_EFFECT_SQL),
+    (mo.training_fit_curve, mo.TRAINING_FIT_CURVE_SQL),
+    (mo.genre_year_effect, mo.GENRE_YEAR_EFFECT_SQL),
+    (mo.regularized_effects, mo.REGULARIZED_EFFECTS_SQL),
+    (ing.ingest_rating_lines, ing.INGEST_RATING_LINES_SQL),
+    (ing.rating_lines_repeat_audit, ing.RATING_LINES_REPEAT_AUDIT_SQL),
+    (ing.ingest_movie_lines, ing.INGEST_MOVIE_LINES_SQL),
+    (ing.merge_catalogue, ing.MERGE_CATALOGUE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_model_and_ingest_match_sql(spark, job, sql, sf):
+    from tests.conftest import DATA_ROOT
+    import os
+    tables_dir = os.path.join(DATA_ROOT, "odd" if sf == "odd" else f"sf{sf}")
+    assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
+
+
+from marquee.plans import forward as fw
+
+FORWARD_CASES = [
+    (fw.predict_ratings, fw.PREDICT_RATINGS_SQL),
+    (fw.forward_evaluation, fw.FORWARD_EVALUATION_SQL),
+    (fw.clamped_evaluation, fw.CLAMPED_EVALUATION_SQL),
+    (fw.rmse_by_genre, fw.RMSE_BY_GENRE_SQL),
+    (fw.rmse_by_user_activity, fw.RMSE_BY_USER_ACTIVITY_SQL),
+    (fw.error_by_release_year, fw.ERROR_BY_RELEASE_YEAR_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FORWARD_CASES, ids=[c[0].__name__ for c in FORWARD_CASES])
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_forward_jobs_match_sql(spark, job, sql, sf):
+    from tests.conftest import DATA_ROOT
+    import os
+    tables_dir = os.path.join(DATA_ROOT, "odd" if sf == "odd" else f"sf{sf}")
+    assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
