@@ -29,7 +29,7 @@ def approx_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     sketch = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
                                           F.approx_count_distinct("user_id", DISTINCT_RSD).alias("_a"))
     small = sketch.filter(F.col("_a") < EXACT_BELOW).select("movie_id")
-    exact = (rows.join(small, "movie_id", "left_semi").groupBy("movie_id", "user_id").agg()
+    exact = (rows.join(small, "movie_id", "left_semi").select("movie_id", "user_id").distinct()
              .groupBy("movie_id").agg(F.count(F.lit(1)).alias("_exact")))
     out = sketch.join(exact, "movie_id", "left")
     est = F.least(F.coalesce(F.col("_exact"), F.col("_a")), F.col("n_ratings")).cast("double")

@@ -329,3 +329,9 @@ u AS (SELECT user_id, movie_id, rating, ts, 0 AS src FROM ratings
 SELECT user_id, movie_id, arg_max(rating, (ts, src, rating)) AS rating, max(ts) AS ts,
        CASE WHEN arg_max(src, (ts, src, rating)) = 1 THEN 'feed' ELSE 'history' END AS source
 FROM u GROUP BY user_id, movie_id"""
+
+STREAM_ONLINE_MOVIE_EFFECT_SQL = "WITH " + FIRST_DELIVERY_CTE + """,
+valid AS (SELECT * FROM ratings WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)),
+mu AS (SELECT AVG(rating) AS mu FROM valid),
+both_ AS (SELECT movie_id, rating FROM valid UNION ALL SELECT movie_id, rating FROM first WHERE rating IS NOT NULL)
+SELECT movie_id, COUNT(*) AS n, AVG(rating - mu) AS effect FROM both_, mu GROUP BY movie_id"""

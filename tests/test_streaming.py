@@ -33,3 +33,9 @@ def test_rerun_neither_loses_nor_repeats(spark):
     first = fd.stream_ingest_feed(spark, tables_dir).count()
     again = fd.stream_ingest_feed(spark, tables_dir)
     assert again.count() == first == again.select("event_id").distinct().count()
+
+
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_online_movie_effect(spark, sf):
+    tables_dir = os.path.join(DATA_ROOT, "odd" if sf == "odd" else f"sf{sf}")
+    assert_matches_sql(fd.stream_online_movie_effect(spark, tables_dir), fd.STREAM_ONLINE_MOVIE_EFFECT_SQL, tables_dir)
