@@ -140,3 +140,20 @@ class RatingModelRun:
             F.count(F.lit(1)).alias("n_validation"),
             F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
         ).withColumn("passed", F.col("rmse") < F.lit(RMSE_TARGET))
+
+
+def end_to_end_run(spark: SparkSession, tables_dir: str) -> RatingModelRun:
+    """A model run over the history plus the accepted raw rating lines, on the merged catalogue."""
+    from marquee.plans.ingest import merged_catalogue, parsed_rating_lines
+
+    inputs = [table_path(tables_dir, t) for t in ("ratings", "movies", "rating_lines", "movie_lines")]
+    store = StageStore(spark, "rating-model-end-to-end", inputs,
+                       {"outer": OUTER_SALT, "inner": INNER_SALT, "fraction": HOLDOUT_FRACTION})
+
+    def build():
+        cols = ["user_id", "movie_id", "rating", "ts"]
+        lines = parsed_rating_lines(spark, tables_dir).filter(F.col("status") == "accepted").select(*cols)
+        history = read_table(spark, tables_dir, "ratings").select(*cols)
+        return prepare_ratings(history.unionByName(lines), merged_catalogue(spark, tables_dir))
+
+    return RatingModelRun(spark, store, build)

@@ -191,3 +191,28 @@ def residual_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = _run(spark, tables_dir).validation_predictions
     return preds.agg(F.count(F.lit(1)).alias("n"), F.avg("error").alias("mean_error"),
                      F.stddev_samp("error").alias("sd_error"))
+
+
+def rating_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw drops to a tuned, validated model: ingest, merge, prepare, split, sweep, refit, score.
+
+    Every stage is written (quarantined lines, merged catalogue, prepared rows,
+    the three splits, the tuning curve, fitted effects, validation
+    predictions), so a rerun after a stop reuses what was already written.
+    """
+    from marquee.plans.ingest import parsed_rating_lines
+    from marquee.plans.model_run import end_to_end_run
+
+    run = end_to_end_run(spark, tables_dir)
+    n_rejected = parsed_rating_lines(spark, tables_dir).filter(F.col("status") == "rejected").count()
+    n_prepared = run.prepared.count()
+    preds = run.validation_predictions
+    p = F.col("prediction")
+    return preds.agg(
+        F.lit(n_prepared).cast("bigint").alias("n_prepared"),
+        F.lit(n_rejected).cast("bigint").alias("n_rejected_lines"),
+        F.lit(run.best_lambda).alias("best_lambda"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("validation_rmse"),
+        F.count_if((p < 0.5) | (p > 5.0)).alias("n_out_of_range"),
+    ).withColumn("passed", F.col("validation_rmse") < F.lit(RMSE_TARGET)).select(
+        "n_prepared", "n_rejected_lines", "best_lambda", "validation_rmse", "passed", "n_out_of_range")
