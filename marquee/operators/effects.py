@@ -41,8 +41,11 @@ DEFAULT_EFFECTS: list[tuple[str, str]] = [
 # Number of leading effects fitted from rows; the rest are fitted from cells.
 DEFAULT_ROW_EFFECTS = 2
 
-# At most this many grid values are aggregated as separate columns; larger
-# grids are exploded to (key, grid index) rows and aggregated map-side.
+# Grid values aggregated together in one pass over the rows (kept under the
+# code generator's limit of 100 fields per operator).
+_CHUNK = 34
+# Cell tables are small; grids up to this size are summed as columns, larger
+# ones through (key, grid index) rows.
 _WIDE_LIMIT = 8
 
 
@@ -53,9 +56,12 @@ def lambda_grid(n: int = 101, step_den: int = 10) -> list[float]:
 
 @dataclass
 class EffectSpec:
+    """One effect: its name, key column, shrinkage rule, and optionally a
+    shrinkage value held fixed for every grid point."""
     name: str
     key: str
     rule: str = "mean"
+    fixed_lambda: float | None = None
 
 
 @dataclass
@@ -113,28 +119,40 @@ def _join_array(df: DataFrame, table: DataFrame, key: str, alias: str) -> DataFr
     return df.join(t, df[key].eqNullSafe(t[f"{alias}_k"]), "left").drop(f"{alias}_k")
 
 
-def _residual_array(e0: Column, arrays: list[str], size: int) -> Column:
-    idx = F.sequence(F.lit(0), F.lit(size - 1))
-    def body(i):
-        out = e0
-        for a in arrays:
-            out = out - F.get(F.col(a), i)
-        return out
-    return F.transform(idx, body)
+def _residual_at(e0: Column, arrays: list[str], i: int) -> Column:
+    out = e0
+    for a in arrays:
+        out = out - F.col(a)[i]
+    return out
 
 
-def _grouped_sums(df: DataFrame, keys: list[str], res: Column, size: int) -> DataFrame:
-    """Per group: ``n`` rows and ``s``, the element-wise sum of the residual array, as an array."""
-    if size <= _WIDE_LIMIT:
-        withres = df.withColumn("_res", res)
-        out = withres.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                         *[F.sum(F.get("_res", i)).alias(f"_s{i}") for i in range(size)])
-        return out.select(*keys, "n", F.array(*[F.col(f"_s{i}") for i in range(size)]).alias("s"))
-    long = df.select(*keys, F.posexplode(res).alias("_pos", "_r"))
-    per = long.groupBy(*keys, "_pos").agg(F.count(F.lit(1)).alias("_n"), F.sum("_r").alias("_s"))
-    packed = per.groupBy(*keys).agg(F.max("_n").alias("n"),
-                                    F.array_sort(F.collect_list(F.struct("_pos", "_s"))).alias("_v"))
-    return packed.select(*keys, "n", F.transform("_v", lambda x: x["_s"]).alias("s"))
+def _chunks(size: int) -> list[range]:
+    return [range(lo, min(size, lo + _CHUNK)) for lo in range(0, size, _CHUNK)]
+
+
+def _grouped_sums(df: DataFrame, keys: list[str], e0: Column, arrays: list[str], size: int) -> DataFrame:
+    """Per group: ``n`` rows and ``s``, the residual sum at every grid index, as an array.
+
+    The residual at index i is ``e0`` minus element i of each effect array.
+    Each grid index is its own ``sum``: plain expressions that stay inside
+    generated code and aggregate map-side.  The grid is cut into chunks so no
+    aggregation exceeds the code generator's field limit; chunk results are
+    packed per key in one regrouping.
+    """
+    parts = []
+    for c, idx in enumerate(_chunks(size)):
+        sums = [F.sum(_residual_at(e0, arrays, i)).alias(f"_s{i}") for i in idx]
+        agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
+        parts.append(agg.select(*keys, "n", F.lit(c).alias("_chunk"),
+                                F.array(*[F.col(f"_s{i}") for i in idx]).alias("_part")))
+    if len(parts) == 1:
+        return parts[0].select(*keys, "n", F.col("_part").alias("s"))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    packed = union.groupBy(*keys).agg(F.max("n").alias("n"),
+                                      F.array_sort(F.collect_list(F.struct("_chunk", "_part"))).alias("_v"))
+    return packed.select(*keys, "n", F.flatten(F.transform("_v", lambda x: x["_part"])).alias("s"))
 
 
 def _sum_cells(cells: DataFrame, key: str, size: int) -> DataFrame:
@@ -149,10 +167,10 @@ def _sum_cells(cells: DataFrame, key: str, size: int) -> DataFrame:
     return packed.select(key, "n", F.transform("_v", lambda x: x["_s"]).alias("s"))
 
 
-def _effect_table(sums: DataFrame, key: str, rule: str, grid: list[float]) -> DataFrame:
-    lam = _lam_array(grid)
-    b = F.zip_with(F.col("s"), lam, lambda s, l: _effect(rule, F.col("n"), s, l))
-    return sums.select(key, "n", b.alias("b"))
+def _effect_table(sums: DataFrame, spec: EffectSpec, grid: list[float]) -> DataFrame:
+    lam = _lam_array(grid if spec.fixed_lambda is None else [spec.fixed_lambda] * len(grid))
+    b = F.zip_with(F.col("s"), lam, lambda s, l: _effect(spec.rule, F.col("n"), s, l))
+    return sums.select(spec.key, "n", b.alias("b"))
 
 
 def fit_effects(rows: DataFrame, specs: list[EffectSpec], grid: list[float] | None = None,
@@ -183,14 +201,14 @@ def fit_effects(rows: DataFrame, specs: list[EffectSpec], grid: list[float] | No
         if j == 0:
             sums = base.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"), F.sum("_e0").alias("_s0"))
             sums = sums.select(spec.key, "n", F.array_repeat(F.col("_s0"), size).alias("s"))
-            build = lambda sums=sums, spec=spec: _effect_table(sums, spec.key, spec.rule, grid)
+            build = lambda sums=sums, spec=spec: _effect_table(sums, spec, grid)
         else:
             joined = base
             for i in range(j):
                 joined = _join_array(joined, fitted.tables[i], specs[i].key, f"_b{i}")
-            res = _residual_array(F.col("_e0"), [f"_b{i}" for i in range(j)], size)
-            build = lambda joined=joined, res=res, spec=spec: _effect_table(
-                _grouped_sums(joined, [spec.key], res, size), spec.key, spec.rule, grid)
+            arrays = [f"_b{i}" for i in range(j)]
+            build = lambda joined=joined, arrays=arrays, spec=spec: _effect_table(
+                _grouped_sums(joined, [spec.key], F.col("_e0"), arrays, size), spec, grid)
         fitted.tables.append(materialize(f"effect_{spec.name}", build))
 
     if row_effects == len(specs):
@@ -201,14 +219,13 @@ def fit_effects(rows: DataFrame, specs: list[EffectSpec], grid: list[float] | No
     joined = base
     for i in range(row_effects):
         joined = _join_array(joined, fitted.tables[i], specs[i].key, f"_b{i}")
-    res = _residual_array(F.col("_e0"), [f"_b{i}" for i in range(row_effects)], size)
-    cells = materialize("cells", lambda: _grouped_sums(joined, rest, res, size))
+    arrays = [f"_b{i}" for i in range(row_effects)]
+    cells = materialize("cells", lambda: _grouped_sums(joined, rest, F.col("_e0"), arrays, size))
 
     for j in range(row_effects, len(specs)):
         spec = specs[j]
         sums = _sum_cells(cells, spec.key, size)
-        table = materialize(f"effect_{spec.name}", lambda sums=sums, spec=spec:
-                            _effect_table(sums, spec.key, spec.rule, grid))
+        table = materialize(f"effect_{spec.name}", lambda sums=sums, spec=spec: _effect_table(sums, spec, grid))
         fitted.tables.append(table)
         # subtract this effect from every cell: s -= n * b
         cells = _join_array(cells, table, spec.key, "_bj")
@@ -242,16 +259,31 @@ def predict(df: DataFrame, fitted: FittedEffects, idx: int = 0, out: str = "pred
 
 
 def sweep_rmse(df: DataFrame, fitted: FittedEffects, truth: str = "rating") -> DataFrame:
-    """RMSE over ``df`` at every grid value: (lambda_idx, lambda, n_scored, rmse)."""
+    """RMSE over ``df`` at every grid value: (lambda_idx, lambda, n_scored, rmse).
+
+    A row is scored when all its effects exist; then it is scored at every
+    grid value.  Each grid index's mean squared error is its own aggregate,
+    in chunks, so the pass over the rows stays in generated code.
+    """
     size = len(fitted.grid)
-    joined = attach_effects(df, fitted)
     k = len(fitted.tables)
-    err = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                      lambda i: F.col(truth) - _sum_at(fitted.mu, k, i))
-    long = joined.select(F.posexplode(err).alias("lambda_idx", "_e"))
-    per = long.groupBy("lambda_idx").agg(F.count("_e").alias("n_scored"), F.avg(F.col("_e") * F.col("_e")).alias("_mse"))
+    joined = attach_effects(df, fitted)
+    known = F.col(truth).isNotNull()
+    for j in range(k):
+        known = known & F.col(f"_b{j}").isNotNull()
+    scored = joined.filter(known).withColumn("_r", F.col(truth) - F.lit(fitted.mu))
+    arrays = [f"_b{j}" for j in range(k)]
+    parts = []
+    for c, idx in enumerate(_chunks(size)):
+        mses = [F.avg(F.pow(_residual_at(F.col("_r"), arrays, i), 2)).alias(f"_m{i}") for i in idx]
+        agg = scored.agg(F.count(F.lit(1)).alias("n_scored"), *mses)
+        parts.append(agg.select("n_scored", F.posexplode(F.array(*[F.col(f"_m{i}") for i in idx]))
+                                .alias("_pos", "_mse")).withColumn("lambda_idx", F.col("_pos") + idx.start))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     lam = F.get(_lam_array(fitted.grid), F.col("lambda_idx"))
-    return per.select(F.col("lambda_idx").cast("int"), lam.alias("lambda"), "n_scored",
+    return out.select(F.col("lambda_idx").cast("int"), lam.alias("lambda"), "n_scored",
                       F.sqrt("_mse").alias("rmse"))
 
 

@@ -51,6 +51,8 @@ def prepare_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     each user's number of distinct rating values on every row.
     """
     valid = ratings.filter(is_valid_rating("rating"))
-    enriched = with_release_year(enrich_ratings(valid, movies))
+    # title parsing runs once per movie, before the catalogue meets the ratings
+    catalogue = with_release_year(movies.select("movie_id", "title", "genres"))
+    enriched = valid.join(catalogue, "movie_id", "left")
     variety = user_rating_variety(valid).select("user_id", "rating_variety")
     return enriched.join(variety, "user_id", "left").select(*PREPARED_COLUMNS)

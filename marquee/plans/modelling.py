@@ -216,3 +216,53 @@ def rating_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if((p < 0.5) | (p > 5.0)).alias("n_out_of_range"),
     ).withColumn("passed", F.col("validation_rmse") < F.lit(RMSE_TARGET)).select(
         "n_prepared", "n_rejected_lines", "best_lambda", "validation_rmse", "passed", "n_out_of_range")
+
+
+# -- extensions of the model -----------------------------------------------------
+WEEK_SECONDS = 7 * 86400
+
+
+def time_effect_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plain model with a sixth effect per rating week, scored on test step by step.
+
+    The week is the whole number of weeks since the Unix epoch of the rating
+    time.  It is fitted last, from the residual of the five effects, and
+    with the other small-domain keys on the compacted cells.  A test rating
+    in a week absent from train has no prediction at the last step and is
+    counted in n_missing.
+    """
+    run = _run(spark, tables_dir)
+    week = F.floor(F.col("ts") / WEEK_SECONDS)
+    specs = fx.plain_specs(fx.DEFAULT_EFFECTS + [("rating_week", "rating_week")])
+    fitted = fx.fit_effects(run.train.withColumn("rating_week", week), specs, [0.0], run._stage("time_effect"))
+    scores = fx.step_scores(run.test.withColumn("rating_week", week), fitted,
+                            methods=STEP_METHODS + ["+rating_week"])
+    return scores.select(F.col("step").cast("int"), "method", "n_scored", "n_missing", "rmse")
+
+
+def per_effect_lambda_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shrinkage value per effect, tuned one effect at a time on test.
+
+    Starting from the best shared lambda, each effect in fitting order is
+    swept over the 101-value grid while the others keep their current
+    values; the effect keeps its best value (lowest test RMSE, smallest
+    index on a tie) before the next one is swept.  One row per effect with
+    its chosen lambda and the test RMSE after tuning it.
+    """
+    from marquee.plans.model_run import SWEEP_SIZE
+    run = _run(spark, tables_dir)
+    grid = fx.lambda_grid(SWEEP_SIZE)
+    chosen = [run.best_lambda] * len(fx.DEFAULT_EFFECTS)
+    rows = None
+    for j, (name, _key) in enumerate(fx.DEFAULT_EFFECTS):
+        specs = fx.regularized_specs()
+        for i, spec in enumerate(specs):
+            spec.fixed_lambda = None if i == j else chosen[i]
+        tag = "_".join(f"{x:.1f}" for x in chosen)
+        fitted = fx.fit_effects(run.train, specs, grid, run._stage(f"per_effect/{j}-{tag}"))
+        curve = run.store.parquet(f"per_effect/{j}-{tag}/curve", lambda fitted=fitted: fx.sweep_rmse(run.test, fitted))
+        best = curve.filter(F.col("rmse").isNotNull()).orderBy("rmse", "lambda_idx").limit(1)
+        chosen[j] = best.first()["lambda"]
+        row = best.select(F.lit(j + 1).alias("step"), F.lit(name).alias("effect"), "lambda_idx", "lambda", "rmse")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
