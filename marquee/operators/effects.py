@@ -321,3 +321,8 @@ def effect_rows(fitted: FittedEffects, j: int, idx: int = 0) -> DataFrame:
     """Effect ``j`` as (key, n, effect) at grid index ``idx``."""
     spec = fitted.specs[j]
     return fitted.tables[j].select(spec.key, "n", F.col("b")[idx].alias("effect"))
+
+
+def join_effect(df: DataFrame, fitted: FittedEffects, j: int, alias: str) -> DataFrame:
+    """Left-join effect ``j``'s array as column ``alias`` (null-safe on its key)."""
+    return _join_array(df, fitted.tables[j], fitted.specs[j].key, alias)

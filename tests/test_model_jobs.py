@@ -80,3 +80,12 @@ def test_ingest_and_rejects_cover_all_lines(spark):
         total = spark.read.parquet(os.path.join(tables_dir, "rating_lines.parquet")).count()
         assert ok + bad.count() == total
         assert bad.filter(F.col("reason").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+def test_top_n_matches_brute_force(spark, sf):
+    from marquee.plans import recommend
+    from tests.helpers import assert_matches_sql
+    tables_dir = os.path.join(DATA_ROOT, sf)
+    assert_matches_sql(recommend.top_n_recommendations(spark, tables_dir), recommend.TOP_N_RECOMMENDATIONS_SQL,
+                       tables_dir)
