@@ -51,25 +51,30 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written stages: ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required, because a machine-local folder is
-    not visible to other executors and does not survive their loss.  In local
-    mode, when it is unset, a fresh temporary folder is used and recorded as
-    the checkpoint folder.
+    The setting is read, never changed (it is fixed when the session
+    starts).  Without it, the folder the context checkpoints to is used.  On a
+    cluster one of the two is required, because a machine-local folder is not
+    visible to other executors and does not survive their loss; in local mode
+    a temporary folder is made once per application and used as the
+    checkpoint folder.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running marquee jobs")
-        root = tempfile.mkdtemp(prefix="marquee-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="marquee-work-"))
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

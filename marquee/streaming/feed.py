@@ -1,8 +1,9 @@
 """Structured Streaming jobs over the live rating feed.
 
 The feed is read as a file stream with a declared schema and landed once
-per event (its earliest delivery) by a stateful landing stream; the other
-streams read the landed table as their source.  State lives in Spark's state
+per event (its earliest delivery) by a landing stream whose state store keeps
+each event's earliest delivery; the other streams read the landed table as
+their source.  State lives in Spark's state
 store, so the work per micro-batch is proportional to the batch, not to the
 history.
 Stateful aggregations run in update mode and land their changed keys in a
@@ -19,14 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.functions.columns import is_valid_rating
-from marquee.session import StageStore
+from marquee.session import StageStore, _hadoop_fs, path_exists, read_text_file, write_text_file
 from marquee.sources.tables import SCHEMAS, read_table, table_path
 from marquee.streaming.sinks import ChangelogTable
 
@@ -35,13 +36,37 @@ FEED_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "event_time", "arri
 WATERMARK_DELAY_SECONDS = 2 * 3600
 
 
+FEED_GLOB = "rating_feed*.parquet"
+
+
+def _feed_location(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
+    """Where the feed's files are: a ``rating_feed.parquet`` folder of part files,
+    or ``rating_feed*.parquet`` files directly in ``tables_dir``."""
+    folder = table_path(tables_dir, "rating_feed")
+    fs, jpath = _hadoop_fs(spark, folder)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return folder, None
+    return tables_dir.rstrip("/"), FEED_GLOB
+
+
 def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed's files in ``tables_dir`` as a stream with the declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS["rating_feed"])
-              .option("pathGlobFilter", "rating_feed*.parquet"))
+    """The feed's files as a stream with the declared schema, oldest file first."""
+    path, glob = _feed_location(spark, tables_dir)
+    reader = spark.readStream.schema(SCHEMAS["rating_feed"])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(path)
+
+
+def _feed_files(spark: SparkSession, tables_dir: str) -> list[str]:
+    path, glob = _feed_location(spark, tables_dir)
+    if glob is None:
+        return [path]
+    fs, jpath = _hadoop_fs(spark, path)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{glob}")
+    return sorted(st.getPath().toString() for st in (fs.globStatus(pattern) or []))
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
@@ -51,47 +76,92 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
     query.awaitTermination()
 
 
-def _job(spark: SparkSession, tables_dir: str, name: str, extra: tuple[str, ...] = ()) -> StageStore:
-    return StageStore(spark, name, [table_path(tables_dir, "rating_feed"), *[table_path(tables_dir, t) for t in extra]])
+def _job(spark: SparkSession, tables_dir: str, name: str, extra: tuple[str, ...] = (),
+         params: dict | None = None) -> StageStore:
+    return StageStore(spark, name, [*_feed_files(spark, tables_dir), *[table_path(tables_dir, t) for t in extra]],
+                      params)
 
 
 LANDED_SCHEMA = T.StructType([*SCHEMAS["rating_feed"].fields])
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+_BATCH_PREFIX = "b"
+
 
+def _landed_batches(spark: SparkSession, out: str) -> list[str]:
+    """Committed batch folders of the landed table, oldest first."""
+    if not path_exists(spark, out):
+        return []
+    fs, jpath = _hadoop_fs(spark, out)
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    return sorted(n for n in names if n.startswith(_BATCH_PREFIX) and n[1:].isdigit())
 
-def _first_delivery(key, batches, state):
-    """Per event id: emit its earliest delivery the first time the id is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["arrival_time"].idxmin()]]
 
+def _landing_sink(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink that appends each event's first delivery exactly once.
 
-def land_feed(spark: SparkSession, tables_dir: str) -> str:
+    The stream's state holds, per event id, its earliest delivery so far;
+    in update mode a batch emits every event delivered in it.  Since the feed
+    is read in arrival order, an event is new exactly when its first arrival
+    is later than every first arrival landed before; an arrival equal to that
+    bound is checked against the landed rows carrying it.  A batch is
+    written to a hidden folder, with the new bound beside its rows, and
+    committed by renaming the folder to its batch name: readers see whole
+    batches only, and a replayed batch that is already committed is skipped.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        name = f"{_BATCH_PREFIX}{batch_id:012d}"
+        if path_exists(spark, f"{out}/{name}"):
+            return
+        done = _landed_batches(spark, out)
+        bound = read_text_file(spark, f"{out}/{done[-1]}/_bound") if done else ""
+        rows = batch.select("event_id", "e.*")
+        micros = F.unix_micros("arrival_time")
+        if bound:
+            b = int(bound)
+            at_bound = (spark.read.schema(LANDED_SCHEMA).parquet(*[f"{out}/{d}" for d in done])
+                        .filter(F.unix_micros("arrival_time") == b).select("event_id"))
+            new = rows.filter(micros > b).unionByName(
+                rows.filter(micros == b).join(at_bound, "event_id", "left_anti"))
+        else:
+            new = rows
+        tmp = f"{out}/_attempt-{batch_id}-{uuid.uuid4().hex[:12]}"
+        new.write.mode("errorifexists").parquet(tmp)
+        latest = spark.read.parquet(tmp).agg(F.max(F.unix_micros("arrival_time"))).first()[0]
+        bounds = [x for x in (int(bound) if bound else None, latest) if x is not None]
+        if bounds:
+            write_text_file(spark, f"{tmp}/_bound", str(max(bounds)))
+        fs, jtmp = _hadoop_fs(spark, tmp)
+        if not fs.rename(jtmp, spark._jvm.org.apache.hadoop.fs.Path(f"{out}/{name}")) \
+                and not path_exists(spark, f"{out}/{name}"):
+            raise OSError(f"could not commit landed batch {name}")
+    return land
+
+
+def land_feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> str:
     """Land each feed event once, as first delivered, into an append-only Parquet table.
 
-    The state store holds one flag per event id, so a redelivery in any later
-    micro-batch is dropped, and within a batch the earliest delivery wins.
-    The file sink and its checkpoint make the landing exactly-once across
-    restarts.  Returns the landed table's folder, which other streams read.
+    Runs the landing stream to the end of the available feed and returns the
+    landed table's folder; other streams read its committed batch folders.
     """
-    store = _job(spark, tables_dir, "feed-landing")
+    store = _job(spark, tables_dir, "feed-landing", params={"files_per_trigger": max_files_per_trigger})
     out = f"{store.base}/landed"
-    first = feed_stream(spark, tables_dir).groupBy("event_id").applyInPandasWithState(
-        _first_delivery, LANDED_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    query = (first.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{store.base}/landed_checkpoint")
-             .trigger(availableNow=True).start(out))
-    query.awaitTermination()
+    first = feed_stream(spark, tables_dir, max_files_per_trigger).groupBy("event_id").agg(
+        F.min_by(F.struct(*FEED_COLUMNS[1:]), "arrival_time").alias("e"))
+    run_to_end(first, _landing_sink(spark, out), f"{store.base}/landed_checkpoint")
     return out
 
 
 def landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed events (each event once) as a stream, read through the sink's log."""
-    return spark.readStream.schema(LANDED_SCHEMA).parquet(land_feed(spark, tables_dir))
+    """The landed events (each event once) as a stream over the committed batch folders."""
+    out = land_feed(spark, tables_dir)
+    return spark.readStream.schema(LANDED_SCHEMA).parquet(f"{out}/{_BATCH_PREFIX}*")
+
+
+def landed_table(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    out = land_feed(spark, tables_dir, max_files_per_trigger)
+    batches = _landed_batches(spark, out)
+    if not batches:
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return spark.read.schema(LANDED_SCHEMA).parquet(*[f"{out}/{b}" for b in batches])
 
 
 def _changelog_job(spark: SparkSession, tables_dir: str, name: str, stream: DataFrame, keys: list[str],
@@ -110,8 +180,7 @@ def _rated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed feed: each event once, as first delivered, with ``ts`` in whole Unix seconds."""
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(land_feed(spark, tables_dir))
-    return landed.withColumn("ts", F.unix_seconds("event_time"))
+    return landed_table(spark, tables_dir).withColumn("ts", F.unix_seconds("event_time"))
 
 
 def stream_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,3 +39,30 @@ def test_rerun_neither_loses_nor_repeats(spark):
 def test_online_movie_effect(spark, sf):
     tables_dir = os.path.join(DATA_ROOT, "odd" if sf == "odd" else f"sf{sf}")
     assert_matches_sql(fd.stream_online_movie_effect(spark, tables_dir), fd.STREAM_ONLINE_MOVIE_EFFECT_SQL, tables_dir)
+
+
+def test_landing_over_many_batches(spark):
+    """The feed split into files in arrival order, one file per micro-batch."""
+    import time
+    import duckdb
+    tables_dir = os.path.join(DATA_ROOT, "odd")
+    work = __import__("tempfile").mkdtemp(prefix="marquee-feed-")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    feed = f"{tables_dir}/rating_feed.parquet"
+    n = con.sql(f"SELECT COUNT(*) FROM '{feed}'").fetchall()[0][0]
+    cuts = [0, n // 3, 2 * n // 3, n]
+    for i in range(3):
+        con.execute(f"""COPY (SELECT * FROM (SELECT *, row_number() OVER (ORDER BY arrival_time, event_id) AS rn
+                        FROM '{feed}') WHERE rn > {cuts[i]} AND rn <= {cuts[i + 1]} ORDER BY rn)
+                        TO '{work}/rating_feed_{i}.parquet' (FORMAT parquet)""")
+        t = time.time() - 100 + i
+        os.utime(f"{work}/rating_feed_{i}.parquet", (t, t))
+    con.execute(f"""CREATE VIEW rating_feed AS SELECT * EXCLUDE (rn) FROM read_parquet('{work}/rating_feed_*.parquet')""")
+    got = fd.landed_table(spark, work, max_files_per_trigger=1)
+    expected = con.sql("WITH " + fd.FIRST_DELIVERY_CTE +
+                       " SELECT event_id, user_id, movie_id, rating, event_time, arrival_time FROM first")
+    from tests.helpers import assert_same_bag
+    assert_same_bag([tuple(r) for r in got.collect()], expected.fetchall())
+    again = fd.landed_table(spark, work, max_files_per_trigger=1)
+    assert again.count() == got.count()
