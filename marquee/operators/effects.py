@@ -130,19 +130,32 @@ def _chunks(size: int) -> list[range]:
     return [range(lo, min(size, lo + _CHUNK)) for lo in range(0, size, _CHUNK)]
 
 
-def _grouped_sums(df: DataFrame, keys: list[str], e0: Column, arrays: list[str], size: int) -> DataFrame:
+def _join_slice(df: DataFrame, table: DataFrame, key: str, alias: str, idx: range) -> DataFrame:
+    """Left join of the grid slice ``idx`` of an effect table's arrays, null-safe on ``key``."""
+    t = table.select(F.col(key).alias(f"{alias}_k"), F.slice("b", idx.start + 1, len(idx)).alias(alias))
+    return df.join(t, df[key].eqNullSafe(t[f"{alias}_k"]), "left").drop(f"{alias}_k")
+
+
+def _grouped_sums(df: DataFrame, keys: list[str], e0: Column, effects: list[tuple[DataFrame, str]],
+                  size: int) -> DataFrame:
     """Per group: ``n`` rows and ``s``, the residual sum at every grid index, as an array.
 
-    The residual at index i is ``e0`` minus element i of each effect array.
+    The residual at index i is ``e0`` minus element i of each earlier effect.
     Each grid index is its own ``sum``: plain expressions that stay inside
     generated code and aggregate map-side.  The grid is cut into chunks so no
-    aggregation exceeds the code generator's field limit; chunk results are
-    packed per key in one regrouping.
+    aggregation exceeds the code generator's field limit, and each chunk
+    joins only its slice of the effect arrays, which keeps the joined tables
+    small enough to broadcast for longer.  Chunk results are packed per key in
+    one regrouping.
     """
     parts = []
     for c, idx in enumerate(_chunks(size)):
-        sums = [F.sum(_residual_at(e0, arrays, i)).alias(f"_s{i}") for i in idx]
-        agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
+        joined = df
+        for i, (table, key) in enumerate(effects):
+            joined = _join_slice(joined, table, key, f"_b{i}", idx)
+        arrays = [f"_b{i}" for i in range(len(effects))]
+        sums = [F.sum(_residual_at(e0, arrays, i - idx.start)).alias(f"_s{i}") for i in idx]
+        agg = joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
         parts.append(agg.select(*keys, "n", F.lit(c).alias("_chunk"),
                                 F.array(*[F.col(f"_s{i}") for i in idx]).alias("_part")))
     if len(parts) == 1:
@@ -203,12 +216,9 @@ def fit_effects(rows: DataFrame, specs: list[EffectSpec], grid: list[float] | No
             sums = sums.select(spec.key, "n", F.array_repeat(F.col("_s0"), size).alias("s"))
             build = lambda sums=sums, spec=spec: _effect_table(sums, spec, grid)
         else:
-            joined = base
-            for i in range(j):
-                joined = _join_array(joined, fitted.tables[i], specs[i].key, f"_b{i}")
-            arrays = [f"_b{i}" for i in range(j)]
-            build = lambda joined=joined, arrays=arrays, spec=spec: _effect_table(
-                _grouped_sums(joined, [spec.key], F.col("_e0"), arrays, size), spec, grid)
+            earlier = [(fitted.tables[i], specs[i].key) for i in range(j)]
+            build = lambda earlier=earlier, spec=spec: _effect_table(
+                _grouped_sums(base, [spec.key], F.col("_e0"), earlier, size), spec, grid)
         fitted.tables.append(materialize(f"effect_{spec.name}", build))
 
     if row_effects == len(specs):
@@ -216,11 +226,8 @@ def fit_effects(rows: DataFrame, specs: list[EffectSpec], grid: list[float] | No
 
     # compact the rows into cells of the remaining keys: (keys..., n, s array)
     rest = list(dict.fromkeys(s.key for s in specs[row_effects:]))
-    joined = base
-    for i in range(row_effects):
-        joined = _join_array(joined, fitted.tables[i], specs[i].key, f"_b{i}")
-    arrays = [f"_b{i}" for i in range(row_effects)]
-    cells = materialize("cells", lambda: _grouped_sums(joined, rest, F.col("_e0"), arrays, size))
+    earlier = [(fitted.tables[i], specs[i].key) for i in range(row_effects)]
+    cells = materialize("cells", lambda: _grouped_sums(base, rest, F.col("_e0"), earlier, size))
 
     for j in range(row_effects, len(specs)):
         spec = specs[j]
@@ -262,20 +269,24 @@ def sweep_rmse(df: DataFrame, fitted: FittedEffects, truth: str = "rating") -> D
     """RMSE over ``df`` at every grid value: (lambda_idx, lambda, n_scored, rmse).
 
     A row is scored when all its effects exist; then it is scored at every
-    grid value.  Each grid index's mean squared error is its own aggregate,
-    in chunks, so the pass over the rows stays in generated code.
+    grid value.  Each grid index's mean squared error is its own aggregate;
+    the grid is taken in chunks, each joining only its slice of the effect
+    arrays, so the pass over the rows stays in generated code.
     """
     size = len(fitted.grid)
     k = len(fitted.tables)
-    joined = attach_effects(df, fitted)
-    known = F.col(truth).isNotNull()
-    for j in range(k):
-        known = known & F.col(f"_b{j}").isNotNull()
-    scored = joined.filter(known).withColumn("_r", F.col(truth) - F.lit(fitted.mu))
+    rows = df.filter(F.col(truth).isNotNull()).withColumn("_r", F.col(truth) - F.lit(fitted.mu))
     arrays = [f"_b{j}" for j in range(k)]
     parts = []
     for c, idx in enumerate(_chunks(size)):
-        mses = [F.avg(F.pow(_residual_at(F.col("_r"), arrays, i), 2)).alias(f"_m{i}") for i in idx]
+        joined = rows
+        for j in range(k):
+            joined = _join_slice(joined, fitted.tables[j], fitted.specs[j].key, f"_b{j}", idx)
+        known = F.lit(True)
+        for a in arrays:
+            known = known & F.col(a).isNotNull()
+        scored = joined.filter(known)
+        mses = [F.avg(F.pow(_residual_at(F.col("_r"), arrays, i - idx.start), 2)).alias(f"_m{i}") for i in idx]
         agg = scored.agg(F.count(F.lit(1)).alias("n_scored"), *mses)
         parts.append(agg.select("n_scored", F.posexplode(F.array(*[F.col(f"_m{i}") for i in idx]))
                                 .alias("_pos", "_mse")).withColumn("lambda_idx", F.col("_pos") + idx.start))

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import ceil_fraction
+from marquee.session import work_root
 
 _CHUNK = 1 << 20          # copies regenerated per task row, at most
 _MAX_BUCKET_BITS = 24     # summary rows per stratum, at most 2**24
@@ -55,29 +56,35 @@ def stratum_of(value: Column, breaks: list[float]) -> Column:
 
 
 def stratified_holdout(df: DataFrame, salt: str, fraction: tuple[int, int] = (1, 10), value: str = "rating",
-                       breaks: list[float] | None = None, held_col: str = "held") -> DataFrame:
+                       breaks: list[float] | None = None, held_col: str = "held",
+                       key_cols: list[str] | None = None) -> DataFrame:
     """Flag exactly ``ceil(n * num / den)`` rows of each stratum as held.
 
     ``df`` keeps all its rows and columns and gains ``held_col``.  Strata come
-    from ``quartile_breaks`` unless ``breaks`` is given.
+    from ``quartile_breaks`` unless ``breaks`` is given.  The random order is
+    a salted hash of ``key_cols`` (all columns by default); pass the columns
+    that determine the others, so that equal keys mean equal rows.
     """
     cols = df.columns
     num, den = fraction
     if breaks is None:
         breaks = quartile_breaks(df, value)
-    h = F.xxhash64(F.lit(salt), *[F.col(c) for c in cols])
+    h = F.xxhash64(F.lit(salt), *[F.col(c) for c in (key_cols or cols)])
     tagged = df.withColumns({"_stratum": stratum_of(F.col(value), breaks), "_h": h})
 
-    sizes = {r["_stratum"]: r["n"] for r in tagged.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not sizes:
+    n_rows = df.count()
+    if n_rows == 0:
         return df.withColumn(held_col, F.lit(False))
-    targets = {s: ceil_fraction(n, num, den) for s, n in sizes.items()}
-    bits = max(0, min(_MAX_BUCKET_BITS, math.ceil(math.log2(max(1, max(sizes.values()) // _ROWS_PER_BUCKET)))))
+    bits = max(0, min(_MAX_BUCKET_BITS, math.ceil(math.log2(max(1, n_rows // _ROWS_PER_BUCKET)))))
     bucket = F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("bigint")
     tagged = tagged.withColumn("_bucket", bucket)
 
-    # 1-2: boundary bucket per stratum from prefix counts over a bounded summary
-    summary = tagged.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    # 1-2: boundary bucket per stratum from prefix counts over a bounded summary,
+    # written once (reliable checkpoint) since it is read twice
+    work_root(df.sparkSession)
+    summary = tagged.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+    sizes = {r["_stratum"]: r["n"] for r in summary.groupBy("_stratum").agg(F.sum("_c").alias("n")).collect()}
+    targets = {s: ceil_fraction(n, num, den) for s, n in sizes.items()}
     target_col = F.lit(None).cast("bigint")
     for s, t in targets.items():
         target_col = F.when(F.col("_stratum") == s, F.lit(t)).otherwise(target_col)

@@ -26,6 +26,8 @@ INNER_SALT = "inner:1"      # salt of the train/test hold-out inside development
 HOLDOUT_FRACTION = (1, 10)  # a tenth of each stratum is held out
 RMSE_TARGET = 0.86490       # the RMSE a model must beat on validation
 SWEEP_SIZE = 101            # shrinkage values 0.0, 0.1, ..., 10.0
+# Columns that determine a prepared row (the others follow from movie and user).
+ROW_KEY = ["user_id", "movie_id", "rating", "ts"]
 
 
 class RatingModelRun:
@@ -56,11 +58,16 @@ class RatingModelRun:
     def outer_breaks(self) -> list[float]:
         return self.store.value("outer_breaks", lambda: quartile_breaks(self.prepared))
 
+    @cached_property
+    def outer_flagged(self) -> DataFrame:
+        """The prepared rows with the first round's ``held`` flag, written once."""
+        return self.store.parquet("outer_flagged", lambda: stratified_holdout(
+            self.prepared, OUTER_SALT, HOLDOUT_FRACTION, breaks=self.outer_breaks, key_cols=ROW_KEY))
+
     @cached_property
     def holdout(self) -> DataFrame:
         return self.store.parquet("holdout", lambda: repair_cold_start(
-            stratified_holdout(self.prepared, OUTER_SALT, HOLDOUT_FRACTION, breaks=self.outer_breaks),
-            labels=("development", "validation")), partition_by=["split"])
+            self.outer_flagged, labels=("development", "validation")), partition_by=["split"])
 
     @cached_property
     def development(self) -> DataFrame:
@@ -74,11 +81,15 @@ class RatingModelRun:
     def inner_breaks(self) -> list[float]:
         return self.store.value("inner_breaks", lambda: quartile_breaks(self.development))
 
+    @cached_property
+    def inner_flagged(self) -> DataFrame:
+        return self.store.parquet("inner_flagged", lambda: stratified_holdout(
+            self.development, INNER_SALT, HOLDOUT_FRACTION, breaks=self.inner_breaks, key_cols=ROW_KEY))
+
     @cached_property
     def train_test(self) -> DataFrame:
-        return self.store.parquet("train_test", lambda: repair_cold_start(
-            stratified_holdout(self.development, INNER_SALT, HOLDOUT_FRACTION, breaks=self.inner_breaks)),
-            partition_by=["split"])
+        return self.store.parquet("train_test", lambda: repair_cold_start(self.inner_flagged),
+                                  partition_by=["split"])
 
     @cached_property
     def train(self) -> DataFrame:

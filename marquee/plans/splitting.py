@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.split import quartile_breaks, repair_cold_start, stratified_holdout, stratum_of
-from marquee.plans.model_run import RatingModelRun, OUTER_SALT
+from marquee.operators.split import quartile_breaks, repair_cold_start, stratum_of
+from marquee.plans.model_run import RatingModelRun
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prepared rows with ``held`` set on exactly ceil(n/10) rows per rating stratum."""
-    run = RatingModelRun.from_tables(spark, tables_dir)
-    return stratified_holdout(run.prepared, OUTER_SALT, breaks=run.outer_breaks)
+    return RatingModelRun.from_tables(spark, tables_dir).outer_flagged
 
 
 def cold_start_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stratified hold-out with unseen-user or unseen-movie rows moved back: train/test."""
-    run = RatingModelRun.from_tables(spark, tables_dir)
-    return repair_cold_start(stratified_holdout(run.prepared, OUTER_SALT, breaks=run.outer_breaks))
+    return repair_cold_start(RatingModelRun.from_tables(spark, tables_dir).outer_flagged)
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
