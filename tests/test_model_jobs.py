@@ -89,3 +89,12 @@ def test_top_n_matches_brute_force(spark, sf):
     tables_dir = os.path.join(DATA_ROOT, sf)
     assert_matches_sql(recommend.top_n_recommendations(spark, tables_dir), recommend.TOP_N_RECOMMENDATIONS_SQL,
                        tables_dir)
+
+
+def test_ensemble_blend_not_worse_on_test(spark):
+    from marquee.plans import ensemble
+    rows = {(r["split"], r["method"]): r for r in ensemble.ensemble_model(spark, SF).collect()}
+    assert set(rows) == {("test", "additive"), ("test", "blend"), ("validation", "additive"), ("validation", "blend")}
+    assert rows[("test", "blend")]["rmse"] <= rows[("test", "additive")]["rmse"] + 1e-12
+    assert rows[("test", "additive")]["rmse"] == pytest.approx(
+        modelling.best_lambda(spark, SF).first()["rmse"], rel=1e-9)
