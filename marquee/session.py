@@ -26,16 +26,20 @@ _WORK_SUBDIR = "marquee-stages"
 
 
 def build_session(app_name: str = "marquee", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings these jobs are written for.
 
     Adaptive execution re-plans joins at run time (small effect tables become
     broadcasts once their real size is known, skewed partitions of popular
     movies are split) and coalesces small shuffle partitions.
+    ``checkpoint_dir`` (``spark.checkpoint.dir``) is where multi-step jobs
+    write their stages; it is fixed when the session starts.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     builder = (builder
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
