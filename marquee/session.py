@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import pathlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -131,14 +132,29 @@ def input_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
+_CODE_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """Hash of this package's source, so stages written by other code are never reused."""
+    if not _CODE_FINGERPRINT:
+        root = pathlib.Path(__file__).parent
+        digest = hashlib.sha1()
+        for path in sorted(root.rglob("*.py")):
+            digest.update(str(path.relative_to(root)).encode())
+            digest.update(path.read_bytes())
+        _CODE_FINGERPRINT.append(digest.hexdigest()[:16])
+    return _CODE_FINGERPRINT[0]
+
+
 class StageStore:
     """Committed Parquet stages of one job run, reusable after a restart."""
 
     def __init__(self, spark: SparkSession, job: str, inputs: Iterable[str] = (), params: dict | None = None,
                  root: str | None = None):
         self.spark = spark
-        key = json.dumps({"inputs": input_fingerprint(spark, list(inputs)), "params": params or {}},
-                         sort_keys=True, default=str)
+        key = json.dumps({"inputs": input_fingerprint(spark, list(inputs)), "params": params or {},
+                          "code": code_fingerprint()}, sort_keys=True, default=str)
         digest = hashlib.sha1(key.encode()).hexdigest()[:16]
         self.base = f"{root or work_root(spark)}/{_WORK_SUBDIR}/{job}-{digest}"
 

@@ -404,3 +404,54 @@ valid AS (SELECT * FROM ratings WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3
 mu AS (SELECT AVG(rating) AS mu FROM valid),
 both_ AS (SELECT movie_id, rating FROM valid UNION ALL SELECT movie_id, rating FROM first WHERE rating IS NOT NULL)
 SELECT movie_id, COUNT(*) AS n, AVG(rating - mu) AS effect FROM both_, mu GROUP BY movie_id"""
+
+
+def hourly_counts_live(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                       delay_seconds: int = WATERMARK_DELAY_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """The hourly counts as a live stream: Spark's watermark, append mode, late events on the side.
+
+    Over the landed feed, ``withWatermark`` on event time and a tumbling
+    one-hour window emit each hour once the watermark passes its end; state
+    for older hours is dropped.  Spark's watermark advances per micro-batch
+    (greatest event time of earlier batches minus the delay), so it is
+    coarser than the per-event rule of ``stream_hourly_rating_counts``; the
+    two agree when every event arrives in its own batch.  A second stream
+    writes, per batch, the events behind that same watermark to a side table.
+    Returns (emitted windows, late events); hours the watermark has not yet
+    passed stay in the state store until more of the feed arrives.
+    """
+    store = _job(spark, tables_dir, "hourly-live", params={"files_per_trigger": max_files_per_trigger,
+                                                           "delay": delay_seconds})
+    out = land_feed(spark, tables_dir, max_files_per_trigger)
+    source = (spark.readStream.schema(LANDED_SCHEMA)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger or 1000)).parquet(f"{out}/{_BATCH_PREFIX}*"))
+    windows = (source.withWatermark("event_time", f"{delay_seconds} seconds")
+               .groupBy(F.window("event_time", "1 hour").alias("w"))
+               .agg(F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
+                    F.avg("rating").alias("mean_rating"))
+               .select(F.col("w.start").alias("window_start"), "n_events", "n_rated", "mean_rating"))
+    win_out = f"{store.base}/windows"
+    (windows.writeStream.format("parquet").outputMode("append")
+     .option("checkpointLocation", f"{store.base}/windows_checkpoint")
+     .trigger(availableNow=True).start(win_out).awaitTermination())
+
+    late_table = ChangelogTable(spark, f"{store.base}/late")
+    marks = f"{store.base}/late_marks"
+
+    def side(batch: DataFrame, batch_id: int) -> None:
+        # the watermark for this batch: greatest event time of earlier batches minus the delay
+        prior = [int(read_text_file(spark, f"{marks}/{i:020d}")) for i in range(batch_id)
+                 if path_exists(spark, f"{marks}/{i:020d}")]
+        mark = max(prior) - delay_seconds * 1_000_000 if prior else None
+        if mark is not None:
+            late_table.write_batch(batch.filter(F.unix_micros("event_time") < mark)
+                                   .select("event_id", "event_time", "arrival_time"), batch_id)
+        top = batch.agg(F.max(F.unix_micros("event_time"))).first()[0]
+        if top is not None and not path_exists(spark, f"{marks}/{batch_id:020d}"):
+            write_text_file(spark, f"{marks}/{batch_id:020d}", str(max([top, *prior])))
+
+    run_to_end(source, side, f"{store.base}/late_checkpoint", output_mode="append")
+    emitted = spark.read.schema("window_start timestamp, n_events long, n_rated long, mean_rating double") \
+        .parquet(win_out)
+    late = late_table.read("batch long, event_id long, event_time timestamp, arrival_time timestamp").drop("batch")
+    return emitted, late

@@ -99,3 +99,15 @@ def test_no_python_in_plans(spark, job):
     df = job(spark, os.path.join(DATA_ROOT, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+def test_matrix_unpivots_to_heatmap(spark):
+    tables_dir = os.path.join(DATA_ROOT, "sf0.01")
+    wide = exploration.variety_rating_matrix(spark, tables_dir)
+    value_cols = [c for c in wide.columns if c != "rating_variety"]
+    long = wide.unpivot("rating_variety", value_cols, "col", "n").select(
+        "rating_variety", (F.regexp_replace(F.substring("col", 2, 10), "_", ".").cast("double")).alias("rating"), "n")
+    heat = exploration.variety_rating_heatmap(spark, tables_dir).select("rating_variety", "rating", "n")
+    assert sorted(map(tuple, long.collect())) == sorted(map(tuple, heat.collect()))
+    assert heat.count() == 100
+    assert heat.agg(F.sum("n")).first()[0] == preparation.dataset_summary(spark, tables_dir).first()["n_rows"]

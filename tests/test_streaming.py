@@ -66,3 +66,33 @@ def test_landing_over_many_batches(spark):
     assert_same_bag([tuple(r) for r in got.collect()], expected.fetchall())
     again = fd.landed_table(spark, work, max_files_per_trigger=1)
     assert again.count() == got.count()
+
+
+def test_live_hourly_counts_respect_the_watermark(spark):
+    """The live stream over three arrival-ordered files: emitted hours never exceed the full counts."""
+    import time
+    import duckdb
+    tables_dir = os.path.join(DATA_ROOT, "sf0.01")
+    work = __import__("tempfile").mkdtemp(prefix="marquee-live-")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    feed = f"{tables_dir}/rating_feed.parquet"
+    n = con.sql(f"SELECT COUNT(*) FROM '{feed}'").fetchall()[0][0]
+    cuts = [0, n // 3, 2 * n // 3, n]
+    for i in range(3):
+        con.execute(f"""COPY (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (ORDER BY arrival_time, event_id)
+                        AS rn FROM '{feed}') WHERE rn > {cuts[i]} AND rn <= {cuts[i + 1]} ORDER BY rn)
+                        TO '{work}/rating_feed_{i}.parquet' (FORMAT parquet)""")
+        t = time.time() - 100 + i
+        os.utime(f"{work}/rating_feed_{i}.parquet", (t, t))
+    emitted, late = fd.hourly_counts_live(spark, work, max_files_per_trigger=1)
+    landed = fd.landed_table(spark, work, max_files_per_trigger=1).count()
+    rows = emitted.collect()
+    assert rows, "no hour was emitted"
+    exact_all = {r[0]: r[1] for r in con.sql(
+        f"SELECT strftime(time_bucket(INTERVAL 1 HOUR, event_time), '%Y-%m-%d %H'), COUNT(DISTINCT event_id) "
+        f"FROM '{feed}' GROUP BY 1").fetchall()}
+    for r in rows:
+        assert r["n_events"] <= exact_all[r["window_start"].strftime("%Y-%m-%d %H")]
+    assert sum(r["n_events"] for r in rows) + late.count() <= landed
+    assert late.select("event_id").distinct().count() == late.count()
