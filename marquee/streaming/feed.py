@@ -414,9 +414,11 @@ def hourly_counts_live(spark: SparkSession, tables_dir: str, max_files_per_trigg
     one-hour window emit each hour once the watermark passes its end; state
     for older hours is dropped.  Spark's watermark advances per micro-batch
     (greatest event time of earlier batches minus the delay), so it is
-    coarser than the per-event rule of ``stream_hourly_rating_counts``; the
-    two agree when every event arrives in its own batch.  A second stream
-    writes, per batch, the events behind that same watermark to a side table.
+    coarser than the per-event rule of ``stream_hourly_rating_counts``.  A
+    row is dropped as late when its hour ends at or before the watermark of
+    the previous micro-batch (Spark keeps that lag so chained stateful
+    operators see the same rows).  A second stream over the same files
+    writes, per batch, the rows that rule drops to a side table.
     Returns (emitted windows, late events); hours the watermark has not yet
     passed stay in the state store until more of the feed arrives.
     """
@@ -438,13 +440,18 @@ def hourly_counts_live(spark: SparkSession, tables_dir: str, max_files_per_trigg
     late_table = ChangelogTable(spark, f"{store.base}/late")
     marks = f"{store.base}/late_marks"
 
+    hour = 3600 * 1_000_000
+
     def side(batch: DataFrame, batch_id: int) -> None:
-        # the watermark for this batch: greatest event time of earlier batches minus the delay
-        prior = [int(read_text_file(spark, f"{marks}/{i:020d}")) for i in range(batch_id)
+        # Spark judges late rows against the previous batch's watermark: the greatest event time
+        # of the batches before that one, minus the delay
+        prior = [int(read_text_file(spark, f"{marks}/{i:020d}")) for i in range(batch_id - 1)
                  if path_exists(spark, f"{marks}/{i:020d}")]
         mark = max(prior) - delay_seconds * 1_000_000 if prior else None
         if mark is not None:
-            late_table.write_batch(batch.filter(F.unix_micros("event_time") < mark)
+            # Spark drops a row from a windowed aggregation when its window's end is at or behind the watermark
+            window_end = (F.floor(F.unix_micros("event_time") / hour) + 1) * hour
+            late_table.write_batch(batch.filter(window_end <= mark)
                                    .select("event_id", "event_time", "arrival_time"), batch_id)
         top = batch.agg(F.max(F.unix_micros("event_time"))).first()[0]
         if top is not None and not path_exists(spark, f"{marks}/{batch_id:020d}"):
