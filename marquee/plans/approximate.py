@@ -36,7 +36,8 @@ def approx_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("movie_id", "n_ratings", est.alias("approx_users"))
 
 
-APPROX_RATERS_PER_MOVIE_SQL = with_prepared("""
+# The exact answer the estimate is held to: ratings and distinct raters per movie.
+EXACT_RATERS_PER_MOVIE_SQL = with_prepared("""
 SELECT movie_id, COUNT(*) AS n_ratings, CAST(COUNT(DISTINCT user_id) AS DOUBLE) AS approx_users
 FROM prepared GROUP BY movie_id""")
 

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from marquee.plans import approximate as ap
 from marquee.plans.common import prepared
 from tests.conftest import DATA_ROOT
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, duck_rows
 
 
 def test_raters_per_movie_within_error(spark):
     tables_dir = os.path.join(DATA_ROOT, "sf0.01")
     got = {r["movie_id"]: (r["n_ratings"], r["approx_users"]) for r in ap.approx_raters_per_movie(spark, tables_dir).collect()}
-    exact = {r[0]: (r[1], r[2]) for r in prepared(spark, tables_dir).groupBy("movie_id").agg(
-        F.count(F.lit(1)), F.count_distinct("user_id")).collect()}
+    exact = {r[0]: (r[1], r[2]) for r in duck_rows(ap.EXACT_RATERS_PER_MOVIE_SQL, tables_dir)[1]}
     assert got.keys() == exact.keys()
     for m, (n, d) in exact.items():
         assert got[m][0] == n
