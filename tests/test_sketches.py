@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from marquee.plans import approximate as ap
 from marquee.plans.common import prepared
