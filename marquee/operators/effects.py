@@ -74,6 +74,8 @@ class FittedEffects:
     n_rows: int = 0
     # cells of the low-cardinality keys with the residual sums left after all effects
     residual_cells: DataFrame | None = None
+    # the same cells with the residual sums left before the last effect
+    cells_before_last: DataFrame | None = None
 
 
 def checkpointed(_name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -231,6 +233,7 @@ def fit_effects(rows: DataFrame, specs: list[EffectSpec], grid: list[float] | No
 
     for j in range(row_effects, len(specs)):
         spec = specs[j]
+        fitted.cells_before_last = cells
         sums = _sum_cells(cells, spec.key, size)
         table = materialize(f"effect_{spec.name}", lambda sums=sums, spec=spec: _effect_table(sums, spec, grid))
         fitted.tables.append(table)
@@ -241,6 +244,28 @@ def fit_effects(rows: DataFrame, specs: list[EffectSpec], grid: list[float] | No
     return fitted
 
 
+def plain_from_sweep(sweep: FittedEffects) -> FittedEffects:
+    """The plain fit (every effect a residual mean) read off a sweep at lambda 0.
+
+    With lambda 0 the shrunken sum ``s / (n + 0)`` is the plain mean, so
+    the sweep's first effects at grid index 0 are the plain effects and
+    their residuals are the plain residuals.  Only the last effect's rule
+    differs; it is refitted as a mean from the cells the sweep left before
+    its last effect, a table bounded by the low-cardinality key domains.
+    """
+    if not sweep.grid or sweep.grid[0] != 0.0 or sweep.cells_before_last is None:
+        raise ValueError("the sweep must start at lambda 0 and fit its last effect from cells")
+    if any(s.rule != "sum" or s.fixed_lambda is not None for s in sweep.specs[:-1]):
+        raise ValueError("the sweep's leading effects must be unfixed shrunken sums")
+    specs = [EffectSpec(s.name, s.key, "mean") for s in sweep.specs]
+    tables = [t.select(spec.key, "n", F.array(F.get("b", 0)).alias("b"))
+              for t, spec in zip(sweep.tables[:-1], specs)]
+    last = specs[-1]
+    sums = sweep.cells_before_last.groupBy(last.key).agg(F.sum("n").alias("n"), F.sum(F.get("s", 0)).alias("_s0"))
+    tables.append(_effect_table(sums.select(last.key, "n", F.array("_s0").alias("s")), last, [0.0]))
+    return FittedEffects(mu=sweep.mu, grid=[0.0], specs=specs, tables=tables, n_rows=sweep.n_rows)
+
+
 def attach_effects(df: DataFrame, fitted: FittedEffects, upto: int | None = None) -> DataFrame:
     """Left-join the first ``upto`` effect arrays as columns ``_b0, _b1, ...``."""
     upto = len(fitted.tables) if upto is None else upto

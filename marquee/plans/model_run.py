@@ -37,6 +37,7 @@ class RatingModelRun:
         self.spark = spark
         self.store = store
         self._build_prepared = build_prepared
+        self._sweeps: dict[str, fx.FittedEffects] = {}
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "RatingModelRun":
@@ -110,13 +111,26 @@ class RatingModelRun:
         """The plain five-effect model on all prepared rows."""
         return fx.fit_effects(self.prepared, fx.plain_specs(), [0.0], self._stage("plain_full"))
 
+    @cached_property
+    def train_mu(self) -> float:
+        """The mean training rating."""
+        return self.store.value("train_mu", lambda: self.train.agg(F.avg("rating")).first()[0])
+
     @cached_property
     def plain_train(self) -> fx.FittedEffects:
-        return fx.fit_effects(self.train, fx.plain_specs(), [0.0], self._stage("plain_train"))
+        """The plain five-effect model on the training rows, read off the sweep at lambda 0.
+
+        The reports that compare the plain model with the tuned one need the
+        sweep anyway, so this costs no extra pass over the rows.
+        """
+        return fx.plain_from_sweep(self.sweep())
 
     def sweep(self, last_rule: str = "mean_shrunk") -> fx.FittedEffects:
-        return fx.fit_effects(self.train, fx.regularized_specs(last_rule=last_rule),
-                              fx.lambda_grid(SWEEP_SIZE), self._stage(f"sweep_{last_rule}"))
+        if last_rule not in self._sweeps:
+            self._sweeps[last_rule] = fx.fit_effects(
+                self.train, fx.regularized_specs(last_rule=last_rule), fx.lambda_grid(SWEEP_SIZE),
+                self._stage(f"sweep_{last_rule}"))
+        return self._sweeps[last_rule]
 
     def curve(self, last_rule: str = "mean_shrunk") -> DataFrame:
         """Test RMSE at each shrinkage value: (lambda_idx, lambda, rmse), written."""

@@ -125,7 +125,7 @@ UNION ALL SELECT 'rating_variety', CAST(rating_variety AS VARCHAR), n, effect FR
 # -- jobs on the nested train / test / validation split -------------------------
 def mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    mu = run.plain_train.mu
+    mu = run.train_mu
     e = F.col("rating") - F.lit(mu)
     return run.test.agg(F.lit(mu).alias("mu"), F.count(F.lit(1)).alias("n_test"),
                         F.sqrt(F.avg(e * e)).alias("rmse"))

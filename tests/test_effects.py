@@ -85,3 +85,34 @@ def test_training_rmse_never_rises(spark):
     scores = [r["rmse"] for r in fx.step_scores(frame(spark, TRAIN), fitted).orderBy("step").collect()]
     assert all(b <= a + 1e-12 for a, b in zip(scores, scores[1:]))
     assert F is not None
+
+
+FIVE = [("movie", "movie_id"), ("user", "user_id"), ("genres", "genres"), ("release_year", "release_year"),
+        ("rating_variety", "rating_variety")]
+# Rows with a null genre and a null year (each a category of its own), a repeated row and one-off keys.
+FIVE_ROWS = [(1, 10, 5.0, "A|B", 1995, 3), (1, 20, 4.0, "B", None, 3), (1, 30, 1.0, None, 2001, 3),
+             (2, 10, 4.0, "A|B", 1995, 2), (2, 20, 2.0, "B", None, 2), (2, 20, 2.0, "B", None, 2),
+             (3, 10, 3.0, "A|B", 1995, 1), (3, 30, 3.0, None, 2001, 1), (4, 40, 0.5, "C", 1980, 1)]
+
+
+def test_plain_model_read_off_the_sweep_equals_a_plain_fit(spark):
+    rows = spark.createDataFrame(FIVE_ROWS, "user_id bigint, movie_id bigint, rating double, genres string, "
+                                            "release_year int, rating_variety int")
+    plain = fx.fit_effects(rows, fx.plain_specs(FIVE), [0.0])
+    for last_rule in ("mean_shrunk", "sum"):
+        sweep = fx.fit_effects(rows, fx.regularized_specs(FIVE, last_rule=last_rule), fx.lambda_grid(11))
+        derived = fx.plain_from_sweep(sweep)
+        assert derived.mu == pytest.approx(plain.mu)
+        for j in range(len(FIVE)):
+            assert effects_of(derived, j) == pytest.approx(effects_of(plain, j))
+        got = fx.step_scores(rows, derived).orderBy("step").collect()
+        want = fx.step_scores(rows, plain).orderBy("step").collect()
+        assert [r["rmse"] for r in got] == pytest.approx([r["rmse"] for r in want])
+
+
+def test_plain_model_needs_a_sweep_from_zero(spark):
+    rows = spark.createDataFrame(FIVE_ROWS, "user_id bigint, movie_id bigint, rating double, genres string, "
+                                            "release_year int, rating_variety int")
+    sweep = fx.fit_effects(rows, fx.regularized_specs(FIVE), [0.5, 1.0])
+    with pytest.raises(ValueError):
+        fx.plain_from_sweep(sweep)
