@@ -36,10 +36,10 @@ def test_comparison_sweep_and_validation_laws(spark):
 
 def test_lambda_zero_reproduces_plain_fit_only_with_documented_rule(spark):
     documented = {r["lambda_idx"]: r["rmse"] for r in modelling.lambda_sweep_documented(spark, SF).collect()}
-    reference = {r["lambda_idx"]: r["rmse"] for r in modelling.lambda_sweep(spark, SF).collect()}
+    mean_shrunk = {r["lambda_idx"]: r["rmse"] for r in modelling.lambda_sweep(spark, SF).collect()}
     plain = {r["step"]: r["rmse"] for r in modelling.model_comparison(spark, SF).collect()}[6]
     assert documented[0] == pytest.approx(plain, rel=1e-9)
-    assert reference[0] != pytest.approx(plain, rel=1e-9)
+    assert mean_shrunk[0] != pytest.approx(plain, rel=1e-9)
 
 
 def test_time_effect_extends_plain_steps(spark):
