@@ -442,20 +442,28 @@ def hourly_counts_live(spark: SparkSession, tables_dir: str, max_files_per_trigg
 
     hour = 3600 * 1_000_000
 
+    def seen_upto(i: int) -> int | None:
+        """Greatest event time of batches 0..i: each batch's mark carries the running maximum."""
+        path = f"{marks}/{i:020d}"
+        if i < 0 or not path_exists(spark, path):
+            return None
+        text = read_text_file(spark, path)
+        return int(text) if text else None
+
     def side(batch: DataFrame, batch_id: int) -> None:
         # Spark judges late rows against the previous batch's watermark: the greatest event time
         # of the batches before that one, minus the delay
-        prior = [int(read_text_file(spark, f"{marks}/{i:020d}")) for i in range(batch_id - 1)
-                 if path_exists(spark, f"{marks}/{i:020d}")]
-        mark = max(prior) - delay_seconds * 1_000_000 if prior else None
-        if mark is not None:
+        seen = seen_upto(batch_id - 2)
+        if seen is not None:
+            mark = seen - delay_seconds * 1_000_000
             # Spark drops a row from a windowed aggregation when its window's end is at or behind the watermark
             window_end = (F.floor(F.unix_micros("event_time") / hour) + 1) * hour
             late_table.write_batch(batch.filter(window_end <= mark)
                                    .select("event_id", "event_time", "arrival_time"), batch_id)
         top = batch.agg(F.max(F.unix_micros("event_time"))).first()[0]
-        if top is not None and not path_exists(spark, f"{marks}/{batch_id:020d}"):
-            write_text_file(spark, f"{marks}/{batch_id:020d}", str(max([top, *prior])))
+        if not path_exists(spark, f"{marks}/{batch_id:020d}"):
+            known = [x for x in (top, seen_upto(batch_id - 1)) if x is not None]
+            write_text_file(spark, f"{marks}/{batch_id:020d}", str(max(known)) if known else "")
 
     run_to_end(source, side, f"{store.base}/late_checkpoint", output_mode="append")
     emitted = spark.read.schema("window_start timestamp, n_events long, n_rated long, mean_rating double") \
