@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections import defaultdict
 
 import numpy as np
@@ -24,7 +25,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Splits a text as the byte-level vocabulary expects: contractions, letters, digits, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 2
-_KNOWN_WORDS = 400_000
+#: Words that a task remembers; the first ones it meets hold all common ones.
+_KNOWN_WORDS = 1_000_000
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Characters that only some libraries count as white space; such texts are encoded whole.
 _UNSURE = re.compile("[\x1c-\x1f\x85᠎​﻿]")
@@ -43,13 +45,13 @@ def encoder(folder: str):
     with open(os.path.join(folder, VOCABULARY), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    pack = lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+    pack = lambda text: struct.pack(f"<{len(ids := encoding.encode_ordinary(text))}I", *ids)
 
     class Known(dict):
         def __missing__(self, word):
-            if len(self) >= _KNOWN_WORDS:
-                self.clear()
-            self[word] = ids = pack(word)
+            ids = pack(word)
+            if len(self) < _KNOWN_WORDS:
+                self[word] = ids
             return ids
 
     known = Known()
