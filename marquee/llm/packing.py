@@ -14,7 +14,6 @@ import re
 import struct
 from collections import defaultdict
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,14 +25,14 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 2
 #: Words that a task remembers; the first ones it meets hold all common ones.
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 400_000
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Characters that only some libraries count as white space; such texts are encoded whole.
 _UNSURE = re.compile("[\x1c-\x1f\x85᠎​﻿]")
 
 
-def encoder(folder: str):
-    """A function from a text to its token ids as little-endian 32-bit integers.
+def encoder(folder: str, token_bytes: int = 4):
+    """A function from a text to its token ids as little-endian unsigned integers of 4 or 2 bytes.
 
     No token crosses from one blank-led word to the next, so that words are encoded once and then
     looked up.  Strings such as ``<|endoftext|>`` are ordinary text.
@@ -45,7 +44,8 @@ def encoder(folder: str):
     with open(os.path.join(folder, VOCABULARY), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    pack = lambda text: struct.pack(f"<{len(ids := encoding.encode_ordinary(text))}I", *ids)
+    kind = {2: "H", 4: "I"}[token_bytes]
+    pack = lambda text: struct.pack(f"<{len(ids := encoding.encode_ordinary(text))}{kind}", *ids)
 
     class Known(dict):
         def __missing__(self, word):
@@ -58,23 +58,23 @@ def encoder(folder: str):
     return lambda text: pack(text) if _UNSURE.search(text) else b"".join([known[w] for w in _WORDS.findall(text)])
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024,
+def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, token_bytes: int = 4,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids): every document's tokens, cut where longer than ``capacity``.
 
     A document ends in the end-of-text id; a null or empty text is that id alone.  Of a longer one
     the first piece takes the remainder and all others are full.  ``ids`` holds little-endian
-    unsigned 32-bit integers.
+    unsigned integers of ``token_bytes`` (4 or 2) each.
     """
     def rows(batches):
-        encode, end = encoder(tokenizer_dir), np.array([END_OF_TEXT], "<u4").tobytes()
+        encode, end = encoder(tokenizer_dir, token_bytes), END_OF_TEXT.to_bytes(token_bytes, "little")
         for batch in batches:
             out = []
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
                 ids = encode(text) + end
-                total = len(ids) // 4
+                total = len(ids) // token_bytes
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
-                out += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                out += [(doc_id, k, a, b - a, ids[token_bytes * a:token_bytes * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*out), kinds)] if out else
                                              [pa.array([], k) for k in kinds], ["doc_id", "piece", "start", "length", "ids"])
@@ -178,8 +178,8 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024) -> DataFrame:
-    """(sequence_id, length, doc_ids, ids) of every training sequence; ``ids`` as in ``tokenised_pieces``."""
-    packed = pack(written(tokenised_pieces(docs, tokenizer_dir, capacity), "pieces"), capacity)
+    """(sequence_id, length, doc_ids, ids) of every training sequence; ``ids`` are little-endian unsigned 16-bit integers."""
+    packed = pack(written(tokenised_pieces(docs, tokenizer_dir, capacity, token_bytes=2), "pieces"), capacity)
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts", F.lit(b""), lambda all_ids, part: F.concat(all_ids, part["ids"]))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(

@@ -69,5 +69,5 @@ def test_pieces_fill_sequences_without_gaps_and_restore_every_text(spark):
     whole = Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4"))) for r in tokenised_pieces(docs, FOLDER, 10**6).collect())
     assert whole == expected
     sequences = packed_sequences(docs, FOLDER, 64).collect()
-    assert sum(s.length for s in sequences) == sum(len(s.ids) // 4 for s in sequences) == sum(len(k[1]) * n for k, n in expected.items())
+    assert sum(s.length for s in sequences) == sum(len(s.ids) // 2 for s in sequences) == sum(len(k[1]) * n for k, n in expected.items())
     assert packed_sequences(docs.limit(0), FOLDER).count() == 0
