@@ -25,7 +25,7 @@ def approx_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     gathered in one task.  Movies whose estimate is small are recounted
     exactly from their own rows only, so counts below 100 are exact.
     """
-    rows = prepared(spark, tables_dir).select("movie_id", "user_id")
+    rows = prepared(spark, tables_dir, movie_columns=False).select("movie_id", "user_id")
     sketch = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
                                           F.approx_count_distinct("user_id", DISTINCT_RSD).alias("_a"))
     small = sketch.filter(F.col("_a") < EXACT_BELOW).select("movie_id")
@@ -44,7 +44,7 @@ FROM prepared GROUP BY movie_id""")
 
 def approx_rating_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating quartiles from a mergeable quantile summary (values present in the data)."""
-    rows = prepared(spark, tables_dir)
+    rows = prepared(spark, tables_dir, movie_columns=False)
     q = F.percentile_approx("rating", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return rows.agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q")).select(
         "n_rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"), F.col("_q")[2].alias("q3"))
@@ -57,7 +57,7 @@ def approx_top_movies(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     costs about as much as a scan, so the board's counts are exact, well
     inside the allowed error.  The top k is taken per partition and merged.
     """
-    counts = prepared(spark, tables_dir).groupBy("movie_id").agg(F.count(F.lit(1)).alias("approx_n"))
+    counts = prepared(spark, tables_dir, movie_columns=False).groupBy("movie_id").agg(F.count(F.lit(1)).alias("approx_n"))
     top = counts.orderBy(F.col("approx_n").desc(), F.col("movie_id").asc()).limit(k)
     # k rows at most: ranking them needs no distribution
     rank = F.row_number().over(Window.orderBy(F.col("approx_n").desc(), F.col("movie_id").asc()))

@@ -13,12 +13,15 @@ def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]
     return [read_table(spark, tables_dir, n) for n in names]
 
 
-def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prepared(spark: SparkSession, tables_dir: str, movie_columns: bool = True) -> DataFrame:
     """The prepared rows as a lazy plan over ``ratings`` and ``movies``.
 
     Single-pass jobs use this form so that Catalyst prunes the columns they
-    do not read and pushes their filters into the scans.
+    do not read and pushes their filters into the scans.  Jobs that use no
+    title, genre or release year leave out ``movie_columns`` and their join.
     """
+    if not movie_columns:
+        return prepare_ratings(read_table(spark, tables_dir, "ratings"), None)
     ratings, movies = tables(spark, tables_dir, "ratings", "movies")
     return prepare_ratings(ratings, movies)
 

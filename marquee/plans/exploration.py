@@ -43,7 +43,7 @@ SELECT release_year, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating FROM prep
 
 
 def variety_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = prepared(spark, tables_dir)
+    rows = prepared(spark, tables_dir, movie_columns=False)
     return rows.groupBy("rating_variety").agg(F.count(F.lit(1)).alias("n_ratings"),
                                              F.count_distinct("user_id").alias("n_users"))
 
@@ -61,7 +61,7 @@ def _variety_rating_grid(spark: SparkSession) -> DataFrame:
 
 
 def variety_rating_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = prepared(spark, tables_dir)
+    rows = prepared(spark, tables_dir, movie_columns=False)
     counts = rows.groupBy("rating_variety", "rating").agg(F.count(F.lit(1)).alias("n"))
     cells = _variety_rating_grid(spark).join(counts, ["rating_variety", "rating"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
@@ -82,7 +82,7 @@ def _rating_column_name(r: float) -> str:
 
 def variety_rating_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten rows (variety 1..10) by ten rating columns of counts, zeros filled."""
-    rows = prepared(spark, tables_dir)
+    rows = prepared(spark, tables_dir, movie_columns=False)
     wide = rows.groupBy("rating_variety").pivot("rating", RATING_GRID).agg(F.count(F.lit(1)))
     levels = spark.range(1, 11).select(F.col("id").alias("rating_variety"))
     out = levels.join(wide, "rating_variety", "left")
@@ -219,7 +219,7 @@ UNION ALL SELECT 'least', genre, n FROM ranked WHERE rank = (SELECT MAX(rank) FR
 
 
 def rating_value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    per_value = prepared(spark, tables_dir).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
+    per_value = prepared(spark, tables_dir, movie_columns=False).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
     # at most ten rating values, so the total is a window over ten rows
     return per_value.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
@@ -229,7 +229,7 @@ SELECT rating, COUNT(*) AS n, COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM pre
 
 
 def ratings_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = prepared(spark, tables_dir).withColumn("year", utc_year("ts"))
+    rows = prepared(spark, tables_dir, movie_columns=False).withColumn("year", utc_year("ts"))
     return rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"),
         F.count_distinct("user_id").alias("n_users"),
@@ -257,7 +257,7 @@ SELECT *, row_number() OVER (ORDER BY n_ratings DESC, movie_id) AS rank FROM m""
 
 
 def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = prepared(spark, tables_dir)
+    rows = prepared(spark, tables_dir, movie_columns=False)
     return rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("movie_id").alias("n_movies"),
         F.avg("rating").alias("mean_rating"), F.max("rating_variety").alias("rating_variety"),

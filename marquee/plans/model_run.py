@@ -163,7 +163,8 @@ class RatingModelRun:
         return preds.agg(
             F.lit(self.best_lambda).alias("lambda"),
             F.count(F.lit(1)).alias("n_validation"),
-            F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+            # null if any row has no prediction, rather than the error of the others
+            F.when(F.count("error") == F.count(F.lit(1)), F.sqrt(F.avg(F.col("error") * F.col("error")))).alias("rmse"),
         ).withColumn("passed", F.col("rmse") < F.lit(RMSE_TARGET))
 
 

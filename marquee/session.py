@@ -15,8 +15,8 @@ run, and it does not need to remove anything).
 from __future__ import annotations
 
 import hashlib
+import importlib.resources
 import json
-import pathlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -136,13 +136,19 @@ _CODE_FINGERPRINT: list[str] = []
 
 
 def code_fingerprint() -> str:
-    """Hash of this package's source, so stages written by other code are never reused."""
+    """Hash of this package's source, in a folder or a zip, so stages written by other code are never reused."""
     if not _CODE_FINGERPRINT:
-        root = pathlib.Path(__file__).parent
         digest = hashlib.sha1()
-        for path in sorted(root.rglob("*.py")):
-            digest.update(str(path.relative_to(root)).encode())
-            digest.update(path.read_bytes())
+
+        def add(folder, prefix: str) -> None:
+            for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+                if entry.is_dir():
+                    add(entry, f"{prefix}{entry.name}/")
+                elif entry.name.endswith(".py"):
+                    digest.update(f"{prefix}{entry.name}".encode())
+                    digest.update(entry.read_bytes())
+
+        add(importlib.resources.files("marquee"), "")
         _CODE_FINGERPRINT.append(digest.hexdigest()[:16])
     return _CODE_FINGERPRINT[0]
 

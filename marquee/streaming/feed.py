@@ -18,16 +18,16 @@ allow, and stops.  Scheduled repeatedly, that is continuous ingestion.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.columns import is_valid_rating
-from marquee.session import StageStore, _hadoop_fs, path_exists, read_text_file, write_text_file
+from marquee.session import StageStore, _hadoop_fs, path_exists, read_text_file, work_root, write_text_file
 from marquee.sources.tables import SCHEMAS, read_table, table_path
 from marquee.streaming.sinks import ChangelogTable
 
@@ -60,15 +60,6 @@ def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _feed_files(spark: SparkSession, tables_dir: str) -> list[str]:
-    path, glob = _feed_location(spark, tables_dir)
-    if glob is None:
-        return [path]
-    fs, jpath = _hadoop_fs(spark, path)
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{glob}")
-    return sorted(st.getPath().toString() for st in (fs.globStatus(pattern) or []))
-
-
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "update") -> None:
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
@@ -76,10 +67,18 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
     query.awaitTermination()
 
 
-def _job(spark: SparkSession, tables_dir: str, name: str, extra: tuple[str, ...] = (),
-         params: dict | None = None) -> StageStore:
-    return StageStore(spark, name, [*_feed_files(spark, tables_dir), *[table_path(tables_dir, t) for t in extra]],
-                      params)
+#: Raise when a change makes the jobs' kept state or tables unreadable; they then start anew.
+STATE_VERSION = 2
+
+
+def _job(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The folder of a stream job's checkpoint and tables.
+
+    It is named after the job, the feed's path and the state version, so that a run after new files
+    have arrived goes on from the last one.
+    """
+    key = hashlib.sha1(f"{table_path(tables_dir, 'rating_feed')}|{STATE_VERSION}".encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/marquee-streams/{name}-{key}"
 
 
 LANDED_SCHEMA = T.StructType([*SCHEMAS["rating_feed"].fields])
@@ -96,39 +95,29 @@ def _landed_batches(spark: SparkSession, out: str) -> list[str]:
 
 
 def _landing_sink(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink that appends each event's first delivery exactly once.
-
-    The stream's state holds, per event id, its earliest delivery so far;
-    in update mode a batch emits every event delivered in it.  Since the feed
-    is read in arrival order, an event is new exactly when its first arrival
-    is later than every first arrival landed before; an arrival equal to that
-    bound is checked against the landed rows carrying it.  A batch is
-    written to a hidden folder, with the new bound beside its rows, and
-    committed by renaming the folder to its batch name: readers see whole
-    batches only, and a replayed batch that is already committed is skipped.
+    """``foreachBatch`` sink that appends each event exactly once, whatever order files come in.
+
+    An event is new when its id has not landed.  A delivery that turns up late but arrived earlier
+    than the landed one goes to the ``earlier`` folder, which ``landed_table`` takes into account;
+    its content is the same.  A batch is written to a hidden folder and committed by renaming it to
+    its batch name: readers see whole batches only, and a replayed batch that is already committed
+    is skipped.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
         name = f"{_BATCH_PREFIX}{batch_id:012d}"
         if path_exists(spark, f"{out}/{name}"):
             return
-        done = _landed_batches(spark, out)
-        bound = read_text_file(spark, f"{out}/{done[-1]}/_bound") if done else ""
-        rows = batch.select("event_id", "e.*")
-        micros = F.unix_micros("arrival_time")
-        if bound:
-            b = int(bound)
-            at_bound = (spark.read.schema(LANDED_SCHEMA).parquet(*[f"{out}/{d}" for d in done])
-                        .filter(F.unix_micros("arrival_time") == b).select("event_id"))
-            new = rows.filter(micros > b).unionByName(
-                rows.filter(micros == b).join(at_bound, "event_id", "left_anti"))
+        rows = batch.groupBy("event_id").agg(F.min_by(F.struct(*FEED_COLUMNS[1:]), "arrival_time").alias("e")).select("event_id", "e.*")
+        if _landed_batches(spark, out):
+            landed = _landed_rows(spark, out).select("event_id", F.col("arrival_time").alias("_landed"))
+            rows = rows.join(landed, "event_id", "left").persist()
+            rows.where("arrival_time < _landed").drop("_landed").write.parquet(f"{out}/earlier/{name}-{uuid.uuid4().hex[:12]}")
+            new = rows.where("_landed IS NULL").drop("_landed")
         else:
             new = rows
         tmp = f"{out}/_attempt-{batch_id}-{uuid.uuid4().hex[:12]}"
         new.write.mode("errorifexists").parquet(tmp)
-        latest = spark.read.parquet(tmp).agg(F.max(F.unix_micros("arrival_time"))).first()[0]
-        bounds = [x for x in (int(bound) if bound else None, latest) if x is not None]
-        if bounds:
-            write_text_file(spark, f"{tmp}/_bound", str(max(bounds)))
+        rows.unpersist()
         fs, jtmp = _hadoop_fs(spark, tmp)
         if not fs.rename(jtmp, spark._jvm.org.apache.hadoop.fs.Path(f"{out}/{name}")) \
                 and not path_exists(spark, f"{out}/{name}"):
@@ -136,18 +125,27 @@ def _landing_sink(spark: SparkSession, out: str) -> Callable[[DataFrame, int], N
     return land
 
 
+def _landed_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The committed batches, with the earliest known arrival of each event."""
+    rows = spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/{_BATCH_PREFIX}*")
+    if not path_exists(spark, f"{out}/earlier"):
+        return rows
+    earlier = (spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/earlier/*")
+               .groupBy("event_id").agg(F.min("arrival_time").alias("_earlier")))
+    return rows.join(earlier, "event_id", "left").withColumn(
+        "arrival_time", F.least("arrival_time", "_earlier")).drop("_earlier")
+
+
 def land_feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> str:
     """Land each feed event once, as first delivered, into an append-only Parquet table.
 
     Runs the landing stream to the end of the available feed and returns the
     landed table's folder; other streams read its committed batch folders.
     """
-    store = _job(spark, tables_dir, "feed-landing", params={"files_per_trigger": max_files_per_trigger})
-    out = f"{store.base}/landed"
-    first = feed_stream(spark, tables_dir, max_files_per_trigger).groupBy("event_id").agg(
-        F.min_by(F.struct(*FEED_COLUMNS[1:]), "arrival_time").alias("e"))
-    run_to_end(first, _landing_sink(spark, out), f"{store.base}/landed_checkpoint")
-    return out
+    base = _job(spark, tables_dir, "feed-landing")
+    run_to_end(feed_stream(spark, tables_dir, max_files_per_trigger), _landing_sink(spark, f"{base}/landed"),
+               f"{base}/landed_checkpoint", "append")
+    return f"{base}/landed"
 
 
 def landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,18 +156,16 @@ def landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_table(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     out = land_feed(spark, tables_dir, max_files_per_trigger)
-    batches = _landed_batches(spark, out)
-    if not batches:
+    if not _landed_batches(spark, out):
         return spark.createDataFrame([], LANDED_SCHEMA)
-    return spark.read.schema(LANDED_SCHEMA).parquet(*[f"{out}/{b}" for b in batches])
+    return _landed_rows(spark, out)
 
 
-def _changelog_job(spark: SparkSession, tables_dir: str, name: str, stream: DataFrame, keys: list[str],
-                   extra: tuple[str, ...] = ()) -> DataFrame:
-    store = _job(spark, tables_dir, name, extra)
-    table = ChangelogTable(spark, f"{store.base}/changelog")
+def _changelog_job(spark: SparkSession, tables_dir: str, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
+    base = _job(spark, tables_dir, name)
+    table = ChangelogTable(spark, f"{base}/changelog")
     # resumes from the checkpoint: only data that arrived since the last run is processed
-    run_to_end(stream, table.write_batch, f"{store.base}/checkpoint")
+    run_to_end(stream, table.write_batch, f"{base}/checkpoint")
     return table.latest(keys)
 
 
@@ -224,8 +220,7 @@ def stream_online_movie_effect(spark: SparkSession, tables_dir: str) -> DataFram
     mu = prepared(spark, tables_dir).agg(F.avg("rating")).first()[0]
     per_movie = _rated_events(spark, tables_dir).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_f"), F.sum("rating").alias("s_f"))
-    feed = _changelog_job(spark, tables_dir, "stream-online-movie-effect", per_movie, ["movie_id"],
-                          ("ratings", "movies"))
+    feed = _changelog_job(spark, tables_dir, "stream-online-movie-effect", per_movie, ["movie_id"])
     both = history.join(feed, "movie_id", "full_outer")
     n = F.coalesce(F.col("n_h"), F.lit(0)) + F.coalesce(F.col("n_f"), F.lit(0))
     s = F.coalesce(F.col("s_h"), F.lit(0.0)) + F.coalesce(F.col("s_f"), F.lit(0.0))
@@ -238,7 +233,7 @@ def stream_unknown_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     A stream-static join against the known users and movies; the file sink
     with its checkpoint writes each event exactly once.
     """
-    store = _job(spark, tables_dir, "stream-unknown-keys", ("ratings", "movies"))
+    base = _job(spark, tables_dir, "stream-unknown-keys")
     users = read_table(spark, tables_dir, "ratings").select("user_id").distinct().withColumn("_u", F.lit(True))
     movies = read_table(spark, tables_dir, "movies").select("movie_id").distinct().withColumn("_m", F.lit(True))
     events = landed_stream(spark, tables_dir).select("event_id", "user_id", "movie_id")
@@ -246,9 +241,9 @@ def stream_unknown_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select("event_id", "user_id", "movie_id", F.col("_u").isNull().alias("new_user"),
                        F.col("_m").isNull().alias("new_movie"))
                .filter(F.col("new_user") | F.col("new_movie")))
-    out = f"{store.base}/unknown"
+    out = f"{base}/unknown"
     query = (flagged.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{store.base}/checkpoint").trigger(availableNow=True).start(out))
+             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start(out))
     query.awaitTermination()
     return spark.read.schema("event_id long, user_id long, movie_id long, new_user boolean, new_movie boolean") \
         .parquet(out)
@@ -422,8 +417,7 @@ def hourly_counts_live(spark: SparkSession, tables_dir: str, max_files_per_trigg
     Returns (emitted windows, late events); hours the watermark has not yet
     passed stay in the state store until more of the feed arrives.
     """
-    store = _job(spark, tables_dir, "hourly-live", params={"files_per_trigger": max_files_per_trigger,
-                                                           "delay": delay_seconds})
+    base = _job(spark, tables_dir, "hourly-live")
     out = land_feed(spark, tables_dir, max_files_per_trigger)
     source = (spark.readStream.schema(LANDED_SCHEMA)
               .option("maxFilesPerTrigger", str(max_files_per_trigger or 1000)).parquet(f"{out}/{_BATCH_PREFIX}*"))
@@ -432,13 +426,13 @@ def hourly_counts_live(spark: SparkSession, tables_dir: str, max_files_per_trigg
                .agg(F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
                     F.avg("rating").alias("mean_rating"))
                .select(F.col("w.start").alias("window_start"), "n_events", "n_rated", "mean_rating"))
-    win_out = f"{store.base}/windows"
+    win_out = f"{base}/windows"
     (windows.writeStream.format("parquet").outputMode("append")
-     .option("checkpointLocation", f"{store.base}/windows_checkpoint")
+     .option("checkpointLocation", f"{base}/windows_checkpoint")
      .trigger(availableNow=True).start(win_out).awaitTermination())
 
-    late_table = ChangelogTable(spark, f"{store.base}/late")
-    marks = f"{store.base}/late_marks"
+    late_table = ChangelogTable(spark, f"{base}/late")
+    marks = f"{base}/late_marks"
 
     hour = 3600 * 1_000_000
 
@@ -465,7 +459,7 @@ def hourly_counts_live(spark: SparkSession, tables_dir: str, max_files_per_trigg
             known = [x for x in (top, seen_upto(batch_id - 1)) if x is not None]
             write_text_file(spark, f"{marks}/{batch_id:020d}", str(max(known)) if known else "")
 
-    run_to_end(source, side, f"{store.base}/late_checkpoint", output_mode="append")
+    run_to_end(source, side, f"{base}/late_checkpoint", output_mode="append")
     emitted = spark.read.schema("window_start timestamp, n_events long, n_rated long, mean_rating double") \
         .parquet(win_out)
     late = late_table.read("batch long, event_id long, event_time timestamp, arrival_time timestamp").drop("batch")

@@ -96,3 +96,48 @@ def test_live_hourly_counts_respect_the_watermark(spark):
         assert r["n_events"] <= exact_all[r["window_start"].strftime("%Y-%m-%d %H")]
     assert sum(r["n_events"] for r in rows) + late.count() <= landed
     assert late.select("event_id").distinct().count() == late.count()
+
+
+def test_files_that_come_late_and_out_of_order_land_whole(spark):
+    """Newest file first, the others added between runs: the landed table equals one batch over all files."""
+    import tempfile
+    import duckdb
+    from tests.helpers import assert_same_bag
+    feed = f"{DATA_ROOT}/odd/rating_feed.parquet"
+    work = tempfile.mkdtemp(prefix="marquee-late-")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    n = con.sql(f"SELECT COUNT(*) FROM '{feed}'").fetchall()[0][0]
+    read = []
+    for i in (2, 0, 1):
+        con.execute(f"""COPY (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (ORDER BY arrival_time, event_id)
+                        AS rn FROM '{feed}') WHERE rn > {i * n // 3} AND rn <= {(i + 1) * n // 3})
+                        TO '{work}/rating_feed_{i}.parquet' (FORMAT parquet)""")
+        got = fd.landed_table(spark, work)
+        read.append(len(fd._landed_batches(spark, fd.land_feed(spark, work))))
+    assert read == [1, 2, 3]  # each run adds a batch and keeps the earlier ones
+    con.execute(f"CREATE VIEW rating_feed AS SELECT * FROM '{feed}'")
+    expected = con.sql("WITH " + fd.FIRST_DELIVERY_CTE +
+                       " SELECT event_id, user_id, movie_id, rating, event_time, arrival_time FROM first")
+    assert_same_bag([tuple(r) for r in got.collect()], expected.fetchall())
+
+
+def test_zipped_packages_with_different_code_have_different_stages(tmp_path):
+    import subprocess
+    import sys
+    import zipfile
+    from pathlib import Path
+    import marquee
+    root = Path(marquee.__file__).parent
+    hashes = set()
+    for version in ("a", "b"):
+        path = tmp_path / f"{version}.zip"
+        with zipfile.ZipFile(path, "w") as out:
+            for file in root.rglob("*.py"):
+                out.write(file, f"marquee/{file.relative_to(root)}")
+            out.writestr("marquee/extra.py", f"VALUE = '{version}'")
+        code = f"import sys; sys.path.insert(0, {str(path)!r}); from marquee import session; print(session.__file__, session.code_fingerprint())"
+        where, found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, cwd=tmp_path).stdout.split()[-2:]
+        assert ".zip" in where
+        hashes.add(found)
+    assert len(hashes) == 2
