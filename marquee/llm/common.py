@@ -15,6 +15,13 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def slices(batches, rows: int = 500):
+    """The Arrow ``batches`` in slices of at most ``rows`` rows, which bounds what a task holds as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as Parquet in the shared work folder, read back: cuts the lineage and survives lost executors."""
     path = f"{work_root(df.sparkSession)}/marquee-llm/{name}-{uuid.uuid4().hex}"

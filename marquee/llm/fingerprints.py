@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from marquee.llm.common import slices
 from marquee.llm.words import mix
 
 LEAST, USUAL, MOST = 12, 40, 160
@@ -84,7 +85,7 @@ def with_fingerprints(docs: DataFrame, prints: dict[str, str], near: dict[str, t
     near = near or {}
 
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             made = {new: [fingerprint(t or b"") for t in batch.column(old).cast(pa.binary()).to_pylist()]
                     for old, new in prints.items()}
             alike = [pa.array([likeness(*two) for two in zip(made[a], made[b])], pa.float64()) for a, b in near.values()]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import words
-from marquee.llm.common import read_table, texts, written
+from marquee.llm.common import read_table, slices, texts, written
 from marquee.llm.components import connected_components
 
 _ROWS_PER_BATCH = 400_000
@@ -84,7 +84,7 @@ def _digest(tokens: np.ndarray) -> int:
 
 def _set_rows(size: int):
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [words.text_shingles(t, size) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -106,7 +106,7 @@ def _signature_rows(size: int, percent: int):
                 [spread(0, np.int64), pa.array(np.concatenate([h[1].view(np.int64) for h in held])),
                  spread(2, np.int16), spread(3, np.int32)], ["node", "signature", "class", "spare"])
 
-        for part in batches:
+        for part in slices(batches):
             for text in part.column("text").cast(pa.binary()).to_pylist():
                 tokens = words.text_shingles(text, size)
                 if not len(tokens) or (node := _digest(tokens)) in seen:
@@ -125,7 +125,7 @@ def _signature_rows(size: int, percent: int):
 
 def _token_rows(size: int):
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [words.text_shingles(t, size) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_digest(s) if len(s) else None for s in sets], pa.int64()),
@@ -142,7 +142,7 @@ def _compared_rows(percent: int):
     more, less = 100 + percent, 100 - percent
 
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for a, b, mine, other in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "a_tokens", "b_tokens"))):
                 x, p = np.frombuffer(mine, np.uint64), np.frombuffer(other, np.uint64)

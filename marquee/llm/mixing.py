@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marquee.llm import words
-from marquee.llm.common import read_table, texts, written
+from marquee.llm.common import read_table, slices, texts, written
 
 _BUCKETS = 1 << 16
 #: Documents that the domain classifier learns from, at most (about).
@@ -36,7 +36,7 @@ def train_domains(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """(domains, log frequency of each bucket by domain) from (text, domain) rows with both given."""
     def counts(batches):
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in slices(batches):
             for text, domain in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("domain").to_pylist()):
                 totals.setdefault(domain, np.zeros(_BUCKETS, np.int64))
                 totals[domain] += np.bincount(_buckets(text), minlength=_BUCKETS)
@@ -58,7 +58,7 @@ def memberships(docs: DataFrame, domains: list[str], logs: np.ndarray) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(logs.T.copy())
 
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out, sizes = [], []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 held = _buckets(text)
@@ -90,7 +90,7 @@ def fit_steps(members: DataFrame, targets: np.ndarray, least: float = 0.0, most_
     def sums(steps):
         def rows(batches):
             total = np.zeros((len(targets), len(targets) + 1))
-            for batch in batches:
+            for batch in slices(batches):
                 p = np.array(batch.column("membership").to_pylist(), float).reshape(batch.num_rows, len(targets))
                 n, rates = np.array(batch.column("n_words").to_pylist(), float), _rates(steps, p, least)
                 moving = n * ((rates > least) | (least == 0) & (rates > 0))
@@ -136,7 +136,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     steps, _ = fit_steps(members, share * total, least)
 
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             p = np.array(batch.column("membership").to_pylist(), float).reshape(batch.num_rows, len(domains))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(steps, p, least))], [*batch.schema.names, "rate"])
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import read_table, texts, written
+from marquee.llm.common import read_table, slices, texts, written
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Splits a text as the byte-level vocabulary expects: contractions, letters, digits, signs, white space.
@@ -68,7 +68,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024,
     """
     def rows(batches):
         encode, end = encoder(tokenizer_dir, token_bytes), END_OF_TEXT.to_bytes(token_bytes, "little")
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
                 ids = encode(text) + end

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import words
-from marquee.llm.common import held_out, read_table, texts, written
+from marquee.llm.common import held_out, read_table, slices, texts, written
 
 FEATURES = 256
 _BINS = 400
@@ -73,7 +73,7 @@ def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = texts(docs, id_col, text_col)
 
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             stats = [statistics(t).tolist() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(stats, pa.list_(pa.float64()))], ["doc_id", "stats"])
 
@@ -91,7 +91,7 @@ def _summed(rows: DataFrame, part) -> np.ndarray:
     """
     def sums(batches):
         total = None
-        for batch in batches:
+        for batch in slices(batches):
             if batch.num_rows:
                 here = part(_matrix(batch), np.array(batch.column("label").to_pylist(), float))
                 total = here if total is None else total + here
@@ -156,7 +156,7 @@ def quality_scores(stats: DataFrame, model: Model | None) -> DataFrame:
     shared = stats.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             scores = shared.value.score(_matrix(batch)) if batch.num_rows else np.zeros(0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import words
-from marquee.llm.common import read_table, texts, written
+from marquee.llm.common import read_table, slices, texts, written
 
 RUN, WINDOW = 8, 32
 #: Least words of a reported passage.  Must be at least RUN + WINDOW - 1, so that each holds a minimiser.
@@ -36,7 +36,7 @@ def minimisers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _run_rows(batches):
-    for batch in batches:
+    for batch in slices(batches):
         found = [minimisers(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
         sizes = np.array([len(at) for at, _ in found], np.int64)
         row = pa.array(np.repeat(np.arange(len(found)), sizes))
@@ -48,7 +48,7 @@ def _run_rows(batches):
 
 def _suffix_rows(least: int):
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for doc_id, text_hash, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "text", "places"))):
                 found = text.lower().encode().split()
@@ -82,7 +82,7 @@ def _match_rows(least: int):
     """Matches of neighbours in sorted order; a task also returns its first and last suffix unmatched."""
     def rows(batches):
         last, first = None, None
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "at", "suffix", "before"))):
                 now = (*row[:3], row[3].split(" "), row[4].split(" ") if row[4] else [], row)

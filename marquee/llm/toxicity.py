@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import held_out, labelled_sample, read_table, texts
+from marquee.llm.common import held_out, labelled_sample, read_table, slices, texts
 
 _BUCKET_BITS = 20
 _SIZES = (4, 5, 6, 7)
@@ -54,7 +54,7 @@ def _gram_counts(batches):
     """Per label and bucket: the texts of this task that hold the n-gram, and one row for all texts."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     rows = [0, 0]
-    for batch in batches:
+    for batch in slices(batches):
         for text, label in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("label").to_pylist()):
             label = int(label > 0)
             counts[label, np.unique(np.concatenate(gram_buckets(text)))] += 1
@@ -137,7 +137,7 @@ def train(sample: DataFrame, features: int = 4096, penalty: float = 1.0) -> Mode
     shared = sample.sparkSession.sparkContext.broadcast(ratios != 0)
 
     def chosen(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 held = np.concatenate(gram_buckets(text))
@@ -153,7 +153,7 @@ def toxicity_scores(docs: DataFrame, model: Model, id_col: str = "doc_id", text_
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             scores = [shared.value.score(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
@@ -175,7 +175,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches):
-        for batch in batches:
+        for batch in slices(batches):
             column = batch.column(batch.schema.get_field_index("text")).cast(pa.binary()).to_pylist()
             yield batch.filter(pa.array([shared.value.score(t or b"") < 0.5 for t in column], pa.bool_()))
 
