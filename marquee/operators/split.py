@@ -1,36 +1,31 @@
 """Seeded, exact, stratified hold-out splits and the cold-start repair.
 
 The hold-out takes exactly ``ceil(n * p)`` rows from each rating stratum,
-chosen by a salted content hash, so the same salt gives the same split at
-any partitioning.  It never ranks a whole stratum in one task:
-
-1. Rows are placed in hash buckets (the top bits of the hash); counting rows
-   per (stratum, bucket) gives a summary whose size is capped by the bucket
-   count, not by the data.
-2. Prefix sums over that summary find each stratum's boundary bucket: rows
-   below it are held, rows above it are kept.
-3. Only the boundary bucket is ordered exactly.  Its rows are first grouped
-   by content, so a group of identical copies (which may be huge) becomes
-   one row with a multiplicity, and the held count of each distinct row is
-   taken from prefix sums of multiplicities.
-4. Boundary rows are regenerated from (row, multiplicity, held count) in
-   chunks of bounded size, so even a hot group of copies is expanded by many
-   tasks.  Identical rows are interchangeable, so the bag of rows is exact.
+those with the least salted content hash, so the same salt gives the same
+split at any partitioning.  Identical rows are told apart by a copy number
+that is part of the hash, so each copy is drawn on its own.  No stratum is
+ever ranked in one task:
+
+1. Counting rows per (stratum, bucket), where the bucket is the top 16 bits
+   of the hash, gives a summary of fixed size, whose prefix sums name the
+   bucket that holds each stratum's last held row.
+2. Only that bucket's hashes, 1/65,536 of the stratum, are ordered to find
+   the hash of the last held row.
+3. A comparison with that hash flags every row, without moving any.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import ceil_fraction
 from marquee.session import work_root
 
-_CHUNK = 1 << 20          # copies regenerated per task row, at most
-_MAX_BUCKET_BITS = 24     # summary rows per stratum, at most 2**24
-_ROWS_PER_BUCKET = 64     # aim for this many rows per bucket
+_CHUNK = 1 << 20      # copies of a row that one task regenerates, at most
+_BUCKET_SHIFT = 48    # keeps the top 16 bits of a hash
 
 
 def quartile_breaks(df: DataFrame, value: str = "rating") -> list[float]:
@@ -48,82 +43,74 @@ def quartile_breaks(df: DataFrame, value: str = "rating") -> list[float]:
 
 
 def stratum_of(value: Column, breaks: list[float]) -> Column:
-    """1 for the lowest right-closed bin (which also holds the minimum), then 2, 3, 4."""
+    """1 for the lowest right-closed bin (which also holds the minimum), then 2, 3, 4; null without a value."""
     s = F.lit(1)
     for q in breaks[1:]:
         s = s + (value > F.lit(q)).cast("int")
-    return s.cast("int")
+    return F.when(value.isNotNull(), s.cast("int"))
+
+
+def number_copies(df: DataFrame, copy_col: str = "copy") -> DataFrame:
+    """The rows of ``df`` with ``copy_col`` counting the copies of each distinct row from 1.
+
+    Copies are counted with map-side combine and regenerated from their
+    number, a large group in chunks over many tasks, so no group is ever
+    collected in one place.
+    """
+    cols = df.columns
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    few = (groups.filter(F.col("_m") <= _CHUNK)
+           .select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_m"))).alias(copy_col)))
+    first = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_m"), F.lit(_CHUNK).cast("bigint")))
+    many = (groups.filter(F.col("_m") > _CHUNK).select("*", first.alias("_first")).repartition(*cols, "_first")
+            .select(*cols, F.explode(F.sequence("_first", F.least(F.col("_m"), F.col("_first") + (_CHUNK - 1))))
+                    .alias(copy_col)))
+    return few.unionByName(many)
 
 
 def stratified_holdout(df: DataFrame, salt: str, fraction: tuple[int, int] = (1, 10), value: str = "rating",
                        breaks: list[float] | None = None, held_col: str = "held",
-                       key_cols: list[str] | None = None) -> DataFrame:
+                       key_cols: list[str] | None = None, copy_col: str | None = None) -> DataFrame:
     """Flag exactly ``ceil(n * num / den)`` rows of each stratum as held.
 
     ``df`` keeps all its rows and columns and gains ``held_col``.  Strata come
-    from ``quartile_breaks`` unless ``breaks`` is given.  The random order is
-    a salted hash of ``key_cols`` (all columns by default); pass the columns
-    that determine the others, so that equal keys mean equal rows.
+    from ``quartile_breaks`` unless ``breaks`` is given; rows without a value
+    are in none and stay.  The random order is a salted hash of ``key_cols``
+    (all columns by default; pass the columns that determine the others) and
+    of ``copy_col``.  Without a ``copy_col`` from ``number_copies``, the copies
+    are numbered here.
     """
-    cols = df.columns
+    if copy_col is None:
+        work_root(df.sparkSession)
+        numbered = number_copies(df, "_copy").checkpoint(eager=True)
+        return stratified_holdout(numbered, salt, fraction, value, breaks, held_col, key_cols or df.columns,
+                                  "_copy").drop("_copy")
     num, den = fraction
     if breaks is None:
         breaks = quartile_breaks(df, value)
-    h = F.xxhash64(F.lit(salt), *[F.col(c) for c in (key_cols or cols)])
-    tagged = df.withColumns({"_stratum": stratum_of(F.col(value), breaks), "_h": h})
-
-    n_rows = df.count()
-    if n_rows == 0:
+    content = [F.col(c) for c in dict.fromkeys([*(key_cols or df.columns), copy_col])]
+    # the second hash settles equal first ones
+    order = {"_h": F.xxhash64(F.lit(salt), *content), "_tie": F.xxhash64(F.lit(salt + "/tie"), *content)}
+    tagged = df.withColumns({"_stratum": stratum_of(F.col(value), breaks), **order}).filter("_stratum IS NOT NULL")
+    bucket = F.shiftright("_h", _BUCKET_SHIFT)
+
+    stratum = Window.partitionBy("_stratum")
+    up_to = stratum.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = (tagged.groupBy("_stratum", bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_c"))
+             .withColumns({"_n": F.sum("_c").over(stratum), "_cum": F.sum("_c").over(up_to)})
+             .withColumn("_target", F.expr(f"(_n * {num} + {den - 1}) DIV {den}")))
+    bounds = sizes.filter("_cum - _c < _target AND _target <= _cum").selectExpr(
+        "_stratum", "_bucket", "_target - (_cum - _c) AS _need").collect()
+    if not bounds:
         return df.withColumn(held_col, F.lit(False))
-    bits = max(0, min(_MAX_BUCKET_BITS, math.ceil(math.log2(max(1, n_rows // _ROWS_PER_BUCKET)))))
-    bucket = F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("bigint")
-    tagged = tagged.withColumn("_bucket", bucket)
-
-    # 1-2: boundary bucket per stratum from prefix counts over a bounded summary,
-    # written once (reliable checkpoint) since it is read twice
-    work_root(df.sparkSession)
-    summary = tagged.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
-    sizes = {r["_stratum"]: r["n"] for r in summary.groupBy("_stratum").agg(F.sum("_c").alias("n")).collect()}
-    targets = {s: ceil_fraction(n, num, den) for s, n in sizes.items()}
-    target_col = F.lit(None).cast("bigint")
-    for s, t in targets.items():
-        target_col = F.when(F.col("_stratum") == s, F.lit(t)).otherwise(target_col)
-    w = Window.partitionBy("_stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cum = summary.withColumn("_cum", F.sum("_c").over(w)).withColumn("_t", target_col)
-    bounds = {r["_stratum"]: (r["_bucket"], r["_t"] - (r["_cum"] - r["_c"]))
-              for r in cum.filter((F.col("_cum") - F.col("_c") < F.col("_t")) & (F.col("_cum") >= F.col("_t")))
-              .collect()}
-
-    boundary_bucket = F.lit(None).cast("bigint")
-    need = F.lit(None).cast("bigint")
-    for s, (b, k) in bounds.items():
-        boundary_bucket = F.when(F.col("_stratum") == s, F.lit(b)).otherwise(boundary_bucket)
-        need = F.when(F.col("_stratum") == s, F.lit(k)).otherwise(need)
-    tagged = tagged.withColumns({"_bb": boundary_bucket, "_need": need})
-    in_boundary = F.coalesce(F.col("_bucket") == F.col("_bb"), F.lit(False))
-
-    plain = (tagged.filter(~in_boundary)
-             .withColumn(held_col, F.coalesce(F.col("_bucket") < F.col("_bb"), F.lit(False)))
-             .select(*cols, held_col))
-
-    # 3: exact order inside boundary buckets, over distinct rows with multiplicities
-    distinct = (tagged.filter(in_boundary)
-                .groupBy("_stratum", "_h", "_need", *cols).agg(F.count(F.lit(1)).alias("_m")))
-    wb = (Window.partitionBy("_stratum").orderBy("_h", *[F.col(c).asc_nulls_first() for c in cols])
-          .rowsBetween(Window.unboundedPreceding, -1))
-    before = F.coalesce(F.sum("_m").over(wb), F.lit(0))
-    distinct = distinct.withColumn("_k", F.greatest(F.lit(0), F.least(F.col("_m"), F.col("_need") - before)))
-
-    # 4: regenerate copies in bounded chunks spread over tasks
-    chunks = (distinct
-              .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / _CHUNK).cast("int"))))
-              .withColumn("_size", F.least(F.lit(_CHUNK), F.col("_m") - F.col("_chunk") * _CHUNK))
-              .withColumn("_kc", F.greatest(F.lit(0), F.least(F.col("_size"), F.col("_k") - F.col("_chunk") * _CHUNK)))
-              .repartition("_h", "_chunk"))
-    copies = (chunks.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
-              .withColumn(held_col, F.col("_i") <= F.col("_kc"))
-              .select(*cols, held_col))
-    return plain.unionByName(copies)
+
+    at_bound = reduce(or_, [(F.col("_stratum") == s) & (bucket == b) for s, b, _ in bounds])
+    is_last = reduce(or_, [(F.col("_stratum") == s) & (F.col("_rank") == need) for s, _, need in bounds])
+    last = (tagged.filter(at_bound).select("_stratum", "_h", "_tie")
+            .withColumn("_rank", F.row_number().over(stratum.orderBy("_h", "_tie"))).filter(is_last).collect())
+    held = reduce(or_, [(stratum_of(F.col(value), breaks) == r["_stratum"]) & (
+        (order["_h"] < r["_h"]) | ((order["_h"] == r["_h"]) & (order["_tie"] <= r["_tie"]))) for r in last])
+    return df.withColumn(held_col, F.coalesce(held, F.lit(False)))
 
 
 def repair_cold_start(flagged: DataFrame, keys: tuple[str, ...] = ("movie_id", "user_id"), held_col: str = "held",

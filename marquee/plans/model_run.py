@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import effects as fx
 from marquee.operators.prepare import prepare_ratings
-from marquee.operators.split import quartile_breaks, repair_cold_start, stratified_holdout
+from marquee.operators.split import number_copies, quartile_breaks, repair_cold_start, stratified_holdout
 from marquee.session import StageStore
 from marquee.sources.tables import read_table, table_path
 
@@ -28,6 +28,7 @@ RMSE_TARGET = 0.86490       # the RMSE a model must beat on validation
 SWEEP_SIZE = 101            # shrinkage values 0.0, 0.1, ..., 10.0
 # Columns that determine a prepared row (the others follow from movie and user).
 ROW_KEY = ["user_id", "movie_id", "rating", "ts"]
+COPY = "copy"               # tells identical rows apart in both hold-outs
 
 
 class RatingModelRun:
@@ -51,24 +52,37 @@ class RatingModelRun:
         return lambda name, build: self.store.parquet(f"{prefix}/{name}", build)
 
     # -- rows and splits -------------------------------------------------
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        """The prepared rows with the number of each copy, which both hold-outs draw by."""
+        return self.store.parquet("prepared", lambda: number_copies(self._build_prepared(), COPY))
+
     @cached_property
     def prepared(self) -> DataFrame:
-        return self.store.parquet("prepared", self._build_prepared)
+        return self._numbered.drop(COPY)
 
     @cached_property
     def outer_breaks(self) -> list[float]:
         return self.store.value("outer_breaks", lambda: quartile_breaks(self.prepared))
 
+    @cached_property
+    def _outer_flagged(self) -> DataFrame:
+        return stratified_holdout(self._numbered, OUTER_SALT, HOLDOUT_FRACTION, breaks=self.outer_breaks,
+                                  key_cols=ROW_KEY, copy_col=COPY)
+
     @cached_property
     def outer_flagged(self) -> DataFrame:
-        """The prepared rows with the first round's ``held`` flag, written once."""
-        return self.store.parquet("outer_flagged", lambda: stratified_holdout(
-            self.prepared, OUTER_SALT, HOLDOUT_FRACTION, breaks=self.outer_breaks, key_cols=ROW_KEY))
+        """The prepared rows with the first round's ``held`` flag, a comparison on the written rows."""
+        return self._outer_flagged.drop(COPY)
 
     @cached_property
-    def holdout(self) -> DataFrame:
+    def _holdout(self) -> DataFrame:
         return self.store.parquet("holdout", lambda: repair_cold_start(
-            self.outer_flagged, labels=("development", "validation")), partition_by=["split"])
+            self._outer_flagged, labels=("development", "validation")), partition_by=["split"])
+
+    @cached_property
+    def holdout(self) -> DataFrame:
+        return self._holdout.drop(COPY)
 
     @cached_property
     def development(self) -> DataFrame:
@@ -82,15 +96,13 @@ class RatingModelRun:
     def inner_breaks(self) -> list[float]:
         return self.store.value("inner_breaks", lambda: quartile_breaks(self.development))
 
-    @cached_property
-    def inner_flagged(self) -> DataFrame:
-        return self.store.parquet("inner_flagged", lambda: stratified_holdout(
-            self.development, INNER_SALT, HOLDOUT_FRACTION, breaks=self.inner_breaks, key_cols=ROW_KEY))
-
     @cached_property
     def train_test(self) -> DataFrame:
-        return self.store.parquet("train_test", lambda: repair_cold_start(self.inner_flagged),
-                                  partition_by=["split"])
+        def build():
+            rows = self._holdout.filter(F.col("split") == "development").drop("split")
+            return repair_cold_start(stratified_holdout(rows, INNER_SALT, HOLDOUT_FRACTION, breaks=self.inner_breaks,
+                                                        key_cols=ROW_KEY, copy_col=COPY).drop(COPY))
+        return self.store.parquet("train_test", build, partition_by=["split"])
 
     @cached_property
     def train(self) -> DataFrame:
@@ -125,6 +137,11 @@ class RatingModelRun:
         """
         return fx.plain_from_sweep(self.sweep())
 
+    @cached_property
+    def plain_train_alone(self) -> fx.FittedEffects:
+        """The same model fitted by itself, for jobs that need no sweep."""
+        return fx.fit_effects(self.train, fx.plain_specs(), [0.0], self._stage("plain_train"))
+
     def sweep(self, last_rule: str = "mean_shrunk") -> fx.FittedEffects:
         if last_rule not in self._sweeps:
             self._sweeps[last_rule] = fx.fit_effects(

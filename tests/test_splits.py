@@ -62,6 +62,23 @@ def test_hot_group_of_copies(spark):
     df = spark.createDataFrame(rows, COLS)
     flagged = stratified_holdout(df, "salt")
     check_exact_holdout(df, flagged)
+    copies = flagged.filter("user_id = 5000 AND held").count()
+    assert 200 < copies < 400  # a tenth of them, give or take chance
+
+
+def test_copies_are_drawn_apart(spark):
+    # made-up rows: 4,000 pairs of identical rows; a random tenth parts 18% of them
+    df = spark.range(4000).selectExpr("id AS user_id", "id % 50 AS movie_id", "CAST(id % 9 + 1 AS double) / 2 AS rating")
+    flagged = stratified_holdout(df.union(df), "salt")
+    check_exact_holdout(df.union(df), flagged)
+    parted = flagged.groupBy("user_id").agg(F.count_if("held").alias("n")).filter("n = 1").count()
+    assert 600 < parted < 840
+
+
+def test_rows_without_value_and_empty_tables_stay(spark):
+    rows = spark.createDataFrame([(1, 2, None), (1, 2, None), (3, 4, 5.0)], COLS)
+    assert bag(stratified_holdout(rows, "salt").collect()) == {(1, 2, None, False): 2, (3, 4, 5.0, True): 1}
+    assert stratified_holdout(rows.limit(0), "salt").collect() == []
 
 
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
