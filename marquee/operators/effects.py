@@ -13,7 +13,10 @@ Every effect table holds one row per key with an array of effects, one per
 grid value, so a whole shrinkage sweep costs one pass per effect instead of
 one fit per value.  A single fit is a grid of one value.
 
-Plan shape.  The first effects (movie, user) have high-cardinality keys and
+Plan shape.  The residual sum of the first effect is the same at every grid
+value, so its table also holds that sum ``s``; passes over the rows join ``s``
+and ``n`` and work the effect out, and no array of it crosses a shuffle with
+the rows.  The first effects (movie, user) have high-cardinality keys and
 are fitted from the rows.  The rest (genre combination, release year,
 rating variety) have small key domains, so after the high-cardinality
 effects the rows are compacted once into cells ``(remaining keys, n, s)``;
@@ -121,10 +124,10 @@ def _join_array(df: DataFrame, table: DataFrame, key: str, alias: str) -> DataFr
     return df.join(t, df[key].eqNullSafe(t[f"{alias}_k"]), "left").drop(f"{alias}_k")
 
 
-def _residual_at(e0: Column, arrays: list[str], i: int) -> Column:
+def _residual_at(e0: Column, effects: list[Callable[[int], Column]], i: int) -> Column:
     out = e0
-    for a in arrays:
-        out = out - F.col(a)[i]
+    for values in effects:
+        out = out - values(i)
     return out
 
 
@@ -132,17 +135,28 @@ def _chunks(size: int) -> list[range]:
     return [range(lo, min(size, lo + _CHUNK)) for lo in range(0, size, _CHUNK)]
 
 
-def _join_slice(df: DataFrame, table: DataFrame, key: str, alias: str, idx: range) -> DataFrame:
-    """Left join of the grid slice ``idx`` of an effect table's arrays, null-safe on ``key``."""
-    t = table.select(F.col(key).alias(f"{alias}_k"), F.slice("b", idx.start + 1, len(idx)).alias(alias))
-    return df.join(t, df[key].eqNullSafe(t[f"{alias}_k"]), "left").drop(f"{alias}_k")
+def _join_grid(df: DataFrame, fitted: FittedEffects, j: int, idx: range) -> tuple[DataFrame, Callable[[int], Column]]:
+    """``df`` with effect ``j`` joined (null-safe on its key), and its value at a grid index of ``idx``.
+
+    The first effect joins as ``n`` and ``s``, any later one as the slice
+    ``idx`` of its array.
+    """
+    spec, table, alias = fitted.specs[j], fitted.tables[j], f"_b{j}"
+    if "s" in table.columns:
+        value = F.struct("n", "s")
+        at = lambda i: _effect(spec.rule, F.col(alias)["n"], F.col(alias)["s"], F.lit(
+            float(fitted.grid[i] if spec.fixed_lambda is None else spec.fixed_lambda)))
+    else:
+        value = F.slice("b", idx.start + 1, len(idx))
+        at = lambda i: F.col(alias)[i - idx.start]
+    t = table.select(F.col(spec.key).alias(f"{alias}_k"), value.alias(alias))
+    return df.join(t, df[spec.key].eqNullSafe(t[f"{alias}_k"]), "left").drop(f"{alias}_k"), at
 
 
-def _grouped_sums(df: DataFrame, keys: list[str], e0: Column, effects: list[tuple[DataFrame, str]],
-                  size: int) -> DataFrame:
+def _grouped_sums(df: DataFrame, keys: list[str], e0: Column, fitted: FittedEffects) -> DataFrame:
     """Per group: ``n`` rows and ``s``, the residual sum at every grid index, as an array.
 
-    The residual at index i is ``e0`` minus element i of each earlier effect.
+    The residual at index i is ``e0`` minus the value there of each effect fitted so far.
     Each grid index is its own ``sum``: plain expressions that stay inside
     generated code and aggregate map-side.  The grid is cut into chunks so no
     aggregation exceeds the code generator's field limit, and each chunk
@@ -151,12 +165,12 @@ def _grouped_sums(df: DataFrame, keys: list[str], e0: Column, effects: list[tupl
     one regrouping.
     """
     parts = []
-    for c, idx in enumerate(_chunks(size)):
-        joined = df
-        for i, (table, key) in enumerate(effects):
-            joined = _join_slice(joined, table, key, f"_b{i}", idx)
-        arrays = [f"_b{i}" for i in range(len(effects))]
-        sums = [F.sum(_residual_at(e0, arrays, i - idx.start)).alias(f"_s{i}") for i in idx]
+    for c, idx in enumerate(_chunks(len(fitted.grid))):
+        joined, effects = df, []
+        for j in range(len(fitted.tables)):
+            joined, at = _join_grid(joined, fitted, j, idx)
+            effects.append(at)
+        sums = [F.sum(_residual_at(e0, effects, i)).alias(f"_s{i}") for i in idx]
         agg = joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
         parts.append(agg.select(*keys, "n", F.lit(c).alias("_chunk"),
                                 F.array(*[F.col(f"_s{i}") for i in idx]).alias("_part")))
@@ -215,12 +229,11 @@ def fit_effects(rows: DataFrame, specs: list[EffectSpec], grid: list[float] | No
         spec = specs[j]
         if j == 0:
             sums = base.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"), F.sum("_e0").alias("_s0"))
-            sums = sums.select(spec.key, "n", F.array_repeat(F.col("_s0"), size).alias("s"))
-            build = lambda sums=sums, spec=spec: _effect_table(sums, spec, grid)
+            lams = grid if spec.fixed_lambda is None else [spec.fixed_lambda] * size
+            b = F.transform(_lam_array(lams), lambda lam: _effect(specs[0].rule, F.col("n"), F.col("s"), lam))
+            build = lambda sums=sums, spec=spec, b=b: sums.select(spec.key, "n", F.col("_s0").alias("s")).withColumn("b", b)
         else:
-            earlier = [(fitted.tables[i], specs[i].key) for i in range(j)]
-            build = lambda earlier=earlier, spec=spec: _effect_table(
-                _grouped_sums(base, [spec.key], F.col("_e0"), earlier, size), spec, grid)
+            build = lambda spec=spec: _effect_table(_grouped_sums(base, [spec.key], F.col("_e0"), fitted), spec, grid)
         fitted.tables.append(materialize(f"effect_{spec.name}", build))
 
     if row_effects == len(specs):
@@ -228,8 +241,7 @@ def fit_effects(rows: DataFrame, specs: list[EffectSpec], grid: list[float] | No
 
     # compact the rows into cells of the remaining keys: (keys..., n, s array)
     rest = list(dict.fromkeys(s.key for s in specs[row_effects:]))
-    earlier = [(fitted.tables[i], specs[i].key) for i in range(row_effects)]
-    cells = materialize("cells", lambda: _grouped_sums(base, rest, F.col("_e0"), earlier, size))
+    cells = materialize("cells", lambda: _grouped_sums(base, rest, F.col("_e0"), fitted))
 
     for j in range(row_effects, len(specs)):
         spec = specs[j]
@@ -301,17 +313,15 @@ def sweep_rmse(df: DataFrame, fitted: FittedEffects, truth: str = "rating") -> D
     size = len(fitted.grid)
     k = len(fitted.tables)
     rows = df.filter(F.col(truth).isNotNull()).withColumn("_r", F.col(truth) - F.lit(fitted.mu))
-    arrays = [f"_b{j}" for j in range(k)]
     parts = []
-    for c, idx in enumerate(_chunks(size)):
-        joined = rows
+    for idx in _chunks(size):
+        joined, effects, known = rows, [], F.lit(True)
         for j in range(k):
-            joined = _join_slice(joined, fitted.tables[j], fitted.specs[j].key, f"_b{j}", idx)
-        known = F.lit(True)
-        for a in arrays:
-            known = known & F.col(a).isNotNull()
+            joined, at = _join_grid(joined, fitted, j, idx)
+            effects.append(at)
+            known = known & F.col(f"_b{j}").isNotNull()
         scored = joined.filter(known)
-        mses = [F.avg(F.pow(_residual_at(F.col("_r"), arrays, i - idx.start), 2)).alias(f"_m{i}") for i in idx]
+        mses = [F.avg(F.pow(_residual_at(F.col("_r"), effects, i), 2)).alias(f"_m{i}") for i in idx]
         agg = scored.agg(F.count(F.lit(1)).alias("n_scored"), *mses)
         parts.append(agg.select("n_scored", F.posexplode(F.array(*[F.col(f"_m{i}") for i in idx]))
                                 .alias("_pos", "_mse")).withColumn("lambda_idx", F.col("_pos") + idx.start))
@@ -323,11 +333,16 @@ def sweep_rmse(df: DataFrame, fitted: FittedEffects, truth: str = "rating") -> D
                       F.sqrt("_mse").alias("rmse"))
 
 
-def _sum_at(mu: float, k: int, i: Column) -> Column:
-    p = F.lit(mu)
-    for j in range(k):
-        p = p + F.get(F.col(f"_b{j}"), i)
-    return p
+def with_effect(rows: DataFrame, fitted: FittedEffects, spec: EffectSpec, materialize: Materialize = checkpointed,
+                rating: str = "rating") -> FittedEffects:
+    """``fitted`` (a grid of one value) plus one more effect, fitted in its own pass over ``rows``.
+
+    For a key that would multiply the compacted cells, such as the time of the rating.
+    """
+    residual = F.col(rating) - prediction_at(fitted)
+    sums = attach_effects(rows, fitted).groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"), F.array(F.sum(residual)).alias("s"))
+    table = materialize(f"effect_{spec.name}", lambda: _effect_table(sums, spec, fitted.grid))
+    return FittedEffects(fitted.mu, fitted.grid, [*fitted.specs, spec], [*fitted.tables, table], fitted.n_rows)
 
 
 def step_scores(df: DataFrame, fitted: FittedEffects, truth: str = "rating", idx: int = 0,

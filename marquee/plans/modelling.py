@@ -226,20 +226,46 @@ def time_effect_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plain model with a sixth effect per rating week, scored on test step by step.
 
     The week is the whole number of weeks since the Unix epoch of the rating
-    time.  It is fitted last, from the residual of the five effects, and
-    with the other small-domain keys on the compacted cells.  A test rating
-    in a week absent from train has no prediction at the last step and is
+    time.  It is fitted last, from the residual of the five effects, in a
+    pass of its own.  A test rating in a week absent from train has no prediction at the last step and is
     counted in n_missing.
     """
     run = _run(spark, tables_dir)
     week = F.floor(F.col("ts") / WEEK_SECONDS)
-    specs = fx.plain_specs(fx.DEFAULT_EFFECTS + [("rating_week", "rating_week")])
-    fitted = fx.fit_effects(run.train.withColumn("rating_week", week), specs, [0.0], run._stage("time_effect"))
+    fitted = fx.with_effect(run.train.withColumn("rating_week", week), run.plain_train_alone,
+                            fx.EffectSpec("rating_week", "rating_week"), run._stage("time_effect"))
     scores = fx.step_scores(run.test.withColumn("rating_week", week), fitted,
                             methods=STEP_METHODS + ["+rating_week"])
     return scores.select(F.col("step").cast("int"), "method", "n_scored", "n_missing", "rmse")
 
 
+def genre_year_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a genre-by-release-year effect lowers the error on held-out rows.
+
+    The effect is the mean training residual of the plain five-effect model
+    per (genres, release_year) pair.  Both errors are over the same rows; a
+    row whose pair is absent from train keeps the five-effect prediction and
+    is counted in ``n_unseen_pairs``.
+    """
+    run = _run(spark, tables_dir)
+    pair = F.struct("genres", "release_year")
+    fitted = fx.with_effect(run.train.withColumn("genre_year", pair), run.plain_train_alone,
+                            fx.EffectSpec("genre_year", "genre_year"), run._stage("genre_year"))
+    held_out = run.test.withColumn("split", F.lit("test")).unionByName(run.validation.withColumn("split", F.lit("validation")))
+    last = len(fitted.tables) - 1
+    # a genre combination or year that only the held-out rows have adds nothing
+    plain = F.lit(fitted.mu)
+    for j in range(last):
+        plain = plain + F.coalesce(F.col(f"_b{j}")[0], F.lit(0.0))
+    extra = F.col(f"_b{last}")[0]
+    scored = fx.attach_effects(held_out.withColumn("genre_year", pair), fitted).select(
+        "split", (F.col("rating") - plain).alias("e"), extra.alias("extra"))
+    better = F.col("e") - F.coalesce("extra", F.lit(0.0))
+    return scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("extra").isNull()).alias("n_unseen_pairs"),
+        F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse_without"), F.sqrt(F.avg(better * better)).alias("rmse_with"))
+
+
 def per_effect_lambda_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A shrinkage value per effect, tuned one effect at a time on test.
 

@@ -51,6 +51,31 @@ def test_time_effect_extends_plain_steps(spark):
         assert steps[s]["n_missing"] == 0
 
 
+def test_genre_year_effect_scored_on_held_out_rows(spark):
+    comparison = {r["step"]: r["rmse"] for r in modelling.model_comparison(spark, SF).collect()}
+    rows = {r["split"]: r for r in modelling.genre_year_evaluation(spark, SF).collect()}
+    assert set(rows) == {"test", "validation"}
+    assert rows["test"]["rmse_without"] == pytest.approx(comparison[6], rel=1e-9)
+    assert all(0 <= r["n_unseen_pairs"] < r["n"] and r["rmse_with"] != r["rmse_without"] for r in rows.values())
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_end_to_end_counts(spark, sf):
+    tables_dir = os.path.join(DATA_ROOT, sf)
+    row = modelling.rating_model_end_to_end(spark, tables_dir).first()
+    assert row["n_rejected_lines"] == ingest.rating_line_rejects(spark, tables_dir).count()
+    # every star value counts, from the history and from the accepted lines, whatever the catalogue holds
+    values = [r[0] for r in spark.read.parquet(os.path.join(tables_dir, "ratings.parquet")).select("rating").collect()]
+    values += [r[0] for r in ingest.ingest_rating_lines(spark, tables_dir).select("rating").collect()]
+    assert row["n_prepared"] == sum(v in {k / 2 for k in range(1, 11)} for v in values)
+
+
+def test_dense_ids_take_wide_ids(spark):
+    from marquee.plans.ensemble import dense_ids
+    rows = spark.createDataFrame([(2**40,), (7,), (2**40,), (2**31,)], "user_id long")
+    assert {tuple(r) for r in dense_ids(rows, "user_id").collect()} == {(7, 1), (2**31, 2), (2**40, 3)}
+
+
 def test_per_effect_tuning_never_worse(spark):
     shared = modelling.best_lambda(spark, SF).first()["rmse"]
     rows = sorted(modelling.per_effect_lambda_tuning(spark, SF).collect(), key=lambda r: r["step"])
