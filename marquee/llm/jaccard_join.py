@@ -14,7 +14,8 @@ only.  The join finds all links that matter to the groups, at any size of a grou
    documents (a boilerplate passage, an empty segment) thus makes no candidates.
 4. Each signature shared by several sets compares them with one pivot, not with each other.  For two
    sets that are not both linked to the pivot, a link means that they share part of their
-   *differences* from the pivot; a prefix filter on these differences finds those pairs.
+   *differences* from the pivot; a prefix filter on these differences, the rarest first, finds
+   those pairs.
 5. Every candidate is verified on the whole sets.
 """
 
@@ -133,12 +134,13 @@ def _token_rows(size: int):
     return rows
 
 
-_COMPARED = ("a long, b long, linked boolean, size long, differing long, "
-             "prefix array<struct<place: int, token: long>>")
+_COMPARED = "a long, b long, linked boolean, size long, differing long, held int, apart array<long>"
+#: A pivot's common elements are those that at least one of so many of its sets differs in.
+_COMMON = 32
 
 
 def _compared_rows(percent: int):
-    """For each pair: whether it links, and the part of the difference that the prefix filter needs."""
+    """For each pair: whether it links, its differences, and how many of them the prefix filter needs."""
     more, less = 100 + percent, 100 - percent
 
     def rows(batches):
@@ -146,20 +148,17 @@ def _compared_rows(percent: int):
             out = []
             for a, b, mine, other in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "a_tokens", "b_tokens"))):
                 x, p = np.frombuffer(mine, np.uint64), np.frombuffer(other, np.uint64)
-                # elements of x alone come first: they are the rarest among the sets of this pivot
                 apart = np.concatenate((np.setdiff1d(x, p, True), np.setdiff1d(p, x, True)))
                 n, linked = len(apart), more * len(apart) <= less * (len(x) + len(p))
                 if linked:
                     shared = (more * n - less * (len(x) - len(p))) // (2 * more) + 1
                 else:
                     shared = -(-(more * n - less * (len(x) + len(p))) // 200)
-                prefix = apart[:max(0, n - max(1, shared) + 1)].view(np.int64).tolist()
-                out.append((a, b, linked, len(x), n, [{"place": k, "token": t} for k, t in enumerate(prefix)]))
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(),
-                     pa.list_(pa.struct([("place", pa.int32()), ("token", pa.int64())]))]
-            columns = zip(*out) if out else [[]] * 6
+                out.append((a, b, linked, len(x), n, max(0, n - max(1, shared) + 1), apart.view(np.int64)))
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
+            columns = zip(*out) if out else [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)],
-                                             ["a", "b", "linked", "size", "differing", "prefix"])
+                                             ["a", "b", "linked", "size", "differing", "held", "apart"])
     return rows
 
 
@@ -168,6 +167,26 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_compared_rows(percent), _COMPARED)
 
 
+def _prefixes(compared: DataFrame) -> DataFrame:
+    """(a, pivot, linked, size, differing, place, token) of the differences that the prefix filter needs.
+
+    The differences from a pivot are ordered by how many of its sets have them, the rarest first, so
+    that what most copies have in common and the pivot lacks makes no candidates.  Pivots that leave
+    no pair open have no rows.
+    """
+    undecided = (compared.groupBy("b").agg(F.count("*").alias("sets"), F.count_if(~F.col("linked")).alias("unlinked"))
+                 .where("sets > 1 AND unlinked > 0").select("b", "sets"))
+    compared = compared.join(undecided, "b")
+    common = (compared.select("b", "sets", F.explode("apart").alias("token")).groupBy("b", "sets", "token").agg(F.count("*").alias("n"))
+              .where((F.col("n") > 1) & (F.col("n") * _COMMON >= F.col("sets")))
+              .groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "token")))["token"].alias("common")))
+    ordered = F.when(F.col("common").isNull(), F.col("apart")).otherwise(
+        F.concat(F.array_except("apart", "common"), F.array_intersect("common", "apart")))
+    return compared.join(common, "b", "left").select(
+        "a", F.col("b").alias("pivot"), "linked", "size", "differing",
+        F.posexplode(F.slice(ordered, F.lit(1), F.col("held"))).alias("place", "token"))
+
+
 def _shared_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, signature, common) of the signatures that a set keeps and shares with another set."""
     same = Window.partitionBy("signature")
@@ -206,8 +225,7 @@ def jaccard_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
                      .join(wanted, "node", "left_semi").dropDuplicates(["node"]), "tokens")
     compared = written(_compared(stars, tokens, percent), "compared")
 
-    entries = compared.select("a", "b", "linked", "size", "differing", F.explode("prefix").alias("at")).select(
-        "a", F.col("b").alias("pivot"), "linked", "size", "differing", "at.token", "at.place")
+    entries = _prefixes(compared)
     left, right = entries.where("NOT linked").alias("x"), entries.alias("y")
     # what follows the first shared element bounds how many the differences can share
     sharable = F.least(F.expr("x.differing - x.place"), F.expr("y.differing - y.place"))

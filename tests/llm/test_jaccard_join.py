@@ -1,7 +1,7 @@
 import random
 import re
 
-from marquee.llm.jaccard_join import jaccard_groups, without_near_copies
+from marquee.llm.jaccard_join import _COMPARED, _prefixes, jaccard_groups, without_near_copies
 
 
 def _set(text, k):
@@ -63,3 +63,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(got.collect(), key=str) == sorted(
         spark.createDataFrame([rows[1], rows[3], rows[4]], docs.schema).collect(), key=str)
     assert without_near_copies(docs.limit(0)).count() == 0
+
+
+def test_what_most_copies_share_makes_no_candidates(spark):
+    # every set has elements 1 and 2 that the pivot lacks, and three of its own
+    sets = [(k, 0, False, 50, 5, 3, [1, 2, *range(10 * k, 10 * k + 3)]) for k in range(1, 101)]
+    settled = [(200, 300, True, 50, 2, 2, [1, 2]), (201, 300, True, 50, 2, 2, [1, 2])]
+    got = _prefixes(spark.createDataFrame(sets + settled, _COMPARED)).collect()
+    assert sorted((r["a"], r["pivot"], r["place"], r["token"]) for r in got) == [
+        (k, 0, i, 10 * k + i) for k in range(1, 101) for i in range(3)]
