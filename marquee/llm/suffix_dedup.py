@@ -1,9 +1,12 @@
-"""Passages that several documents share, by a sparse suffix array.
-
-Of all suffixes only those stay that start at a minimiser: the eight-word run with the least hash
-among 32 neighbours.  Equal passages select equal positions, whatever stands around them.  The
-suffixes whose run occurs in several documents are sorted over the cluster, each is compared with
-its neighbours in that order, and the match is extended to the left.
+"""Passages that several documents share, found by the hashes of their word windows.
+
+A passage of 50 words is held by two documents when the suffixes that start there agree in their
+first 50 words, so suffixes are grouped by the hash of those words instead of being sorted.  To
+spare most suffixes, each window of 50 words is filed under one run in it, the one with the least
+hash among 32 neighbours: equal windows choose equal runs, whatever stands around them.  Windows
+next to each other mostly choose the same run and make up a stretch.  Only stretches whose run
+occurs in several documents are looked at, as a whole first and window by window where a stretch
+stands in one document alone.  Hashes have 64 bits; no window is compared word by word.
 """
 
 from __future__ import annotations
@@ -16,90 +19,75 @@ from pyspark.sql import functions as F
 from marquee.llm import words
 from marquee.llm.common import read_table, slices, texts, written
 
-RUN, WINDOW = 8, 32
-#: Least words of a reported passage.  Must be at least RUN + WINDOW - 1, so that each holds a minimiser.
+#: Neighbouring runs of which a window of words chooses one.
+CHOICE = 32
+#: Least words of a reported passage.  Must be more than CHOICE, so that windows hold that many runs.
 LEAST_WORDS = 50
-_SUFFIX = "doc_id long, text_hash long, at int, suffix string, before string"
-_MATCH = "doc_id long, text_hash long, first int, last int, other_doc_id long"
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def minimisers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(word position, hash of the run there) of every selected suffix."""
-    data = np.frombuffer(text, np.uint8)
-    hashes = words.word_hashes(data, *words.word_spans(data))
-    if len(hashes) < RUN + WINDOW - 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs = words.shingle_hashes(hashes, RUN)
-    least = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(1) + np.arange(len(runs) - WINDOW + 1)
-    at = np.unique(least)
-    return at, runs[at]
-
-
-def _run_rows(batches):
-    for batch in slices(batches):
-        found = [minimisers(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        sizes = np.array([len(at) for at, _ in found], np.int64)
-        row = pa.array(np.repeat(np.arange(len(found)), sizes))
-        joined = lambda k: np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(row), batch.column("text_hash").take(row), pa.array(joined(0).astype(np.int32)),
-             pa.array(joined(1).view(np.int64))], ["doc_id", "text_hash", "at", "run"])
-
-
-def _suffix_rows(least: int):
-    def rows(batches):
-        for batch in slices(batches):
-            out = []
-            for doc_id, text_hash, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "text", "places"))):
-                found = text.lower().encode().split()
-                for at in places:
-                    out.append((doc_id, text_hash, at, b" ".join(found[at:at + least]).decode(),
-                                b" ".join(found[max(0, at - least):at][::-1]).decode()))
-                    if len(out) == 20_000:
-                        yield _batch(out, _SUFFIX)
-                        out = []
-            yield _batch(out, _SUFFIX)
-    return rows
+def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, put together from runs of 1, 2, 4, ... words."""
+    runs, part, length, done, out = len(hashes) - size + 1, hashes, 1, 0, np.zeros(1, np.uint64)
+    while True:
+        if size & length:
+            out = words.mix(out * _BASE + part[done:done + runs])
+            done += length
+        if done == size:
+            return out
+        part = words.mix(part[:-length] * _BASE + part[length:])
+        length *= 2
 
 
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    names, kinds = zip(*(c.split() for c in schema.split(", ")))
-    arrow = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    return pa.RecordBatch.from_arrays([pa.array(c, arrow[k]) for c, k in zip(zip(*rows) if rows else [[]] * len(names), kinds)],
-                                      list(names))
+def stretches(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first window of every stretch, hash of its run, hash of every window); a window is the ``least`` words from its position on."""
+    data = np.frombuffer(text, np.uint8)
+    hashes = words.word_hashes(data, *words.word_spans(data))
+    if len(hashes) < least:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    runs = _run_hashes(hashes, least - CHOICE + 1)
+    chosen = np.lib.stride_tricks.sliding_window_view(runs, CHOICE).argmin(1) + np.arange(len(hashes) - least + 1)
+    first = np.flatnonzero(np.diff(chosen, prepend=-1))
+    return first, runs[chosen[first]], _run_hashes(hashes, least)
 
 
-def _common(a: list[str], b: list[str]) -> int:
-    n = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        n += 1
-    return n
+def _lowered(batch: pa.RecordBatch) -> list[bytes]:
+    return [t.decode(errors="replace").lower().encode() for t in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
-def _match_rows(least: int):
-    """Matches of neighbours in sorted order; a task also returns its first and last suffix unmatched."""
+def _stretch_rows(least: int):
     def rows(batches):
-        last, first = None, None
         for batch in slices(batches):
-            out = []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "at", "suffix", "before"))):
-                now = (*row[:3], row[3].split(" "), row[4].split(" ") if row[4] else [], row)
-                first = first or row
-                if last and last[:2] != now[:2]:
-                    after, before = _common(last[3], now[3]), _common(last[4], now[4])
-                    if after + before >= least:
-                        for mine, other in ((last, now), (now, last)):
-                            out.append((*mine[:2], mine[2] - before, mine[2] + after, other[0], None, None, None))
-                last = now
-            yield _batch(out, _EDGES)
-        if last:
-            yield _batch([(r[0], r[1], None, None, None, r[2], r[3], r[4]) for r in dict.fromkeys((first, last[5]))], _EDGES)
+            owners, columns = [], [[np.zeros(0, np.int64)] for _ in range(4)]
+            for row, text in enumerate(_lowered(batch)):
+                first, runs, windows = stretches(text, least)
+                sizes = np.diff(first, append=len(windows))
+                # windows overlap, so that the first, the last and their distance tell the whole stretch
+                whole = words.mix(windows[first] * _BASE + windows[first + sizes - 1]) + sizes.astype(np.uint64)
+                owners.append(np.full(len(first), row))
+                for column, found in zip(columns, (first, sizes, runs.view(np.int64), whole.view(np.int64))):
+                    column.append(found)
+            row = pa.array(np.concatenate([np.zeros(0, np.int64), *owners]))
+            first, sizes, runs, whole = map(np.concatenate, columns)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(row), batch.column("text_hash").take(row), pa.array(first.astype(np.int32)),
+                 pa.array(sizes.astype(np.int32)), pa.array(runs), pa.array(whole)],
+                ["doc_id", "text_hash", "first", "size", "run", "stretch"])
     return rows
 
 
-_EDGES = _MATCH + ", at int, suffix string, before string"
+def _window_rows(least: int):
+    """The window hashes of the stretches that ``places`` names."""
+    def rows(batches):
+        for batch in slices(batches):
+            names, windows = [], []
+            for text, places in zip(_lowered(batch), batch.column("places").to_pylist()):
+                found = stretches(text, least)[2].view(np.int64)
+                for place in places:
+                    names.append(place["stretch"])
+                    windows.append(found[place["first"]:place["first"] + place["size"]])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(windows, pa.list_(pa.int64()))], ["stretch", "windows"])
+    return rows
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,31 +99,41 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: s
     """
     docs = texts(docs, id_col, text_col).select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                                                 F.xxhash64("text").alias("text_hash"))
-    runs = docs.mapInArrow(_run_rows, "doc_id long, text_hash long, at int, run long")
-    runs = written(runs, "runs")
     owner = F.struct("doc_id", "text_hash")
-    shared = runs.groupBy("run").agg(F.min(owner).alias("a"), F.max(owner).alias("b")).where("a != b").select("run")
-    places = runs.join(shared, "run").groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("places"))
-    same = lambda c: F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}"))
-    suffixes = (docs.alias("d").join(places.alias("p"), same("doc_id") & same("text_hash"))
-                .select("d.doc_id", "d.text_hash", "text", "places").mapInArrow(_suffix_rows(least_words), _SUFFIX))
-    order = ["suffix", "doc_id", "text_hash", "at"]
-    found = written(written(suffixes, "suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
-                    .mapInArrow(_match_rows(least_words), _EDGES), "matches")
-    # neighbours that the borders between tasks separate: two suffixes a task
-    edges = (found.where("suffix IS NOT NULL").select("doc_id", "text_hash", "at", "suffix", "before")
-             .coalesce(1).sortWithinPartitions(*order).mapInArrow(_match_rows(least_words), _EDGES))
-    matches = found.unionByName(edges).where("first IS NOT NULL").select("doc_id", "text_hash", "first", "last", "other_doc_id")
-    return _merged(matches)
+    places = written(docs.mapInArrow(_stretch_rows(least_words), "doc_id long, text_hash long, first int, size int, run long, stretch long"),
+                     "places")
+    shared = places.groupBy("run").agg(F.min(owner).alias("a"), F.max(owner).alias("b")).where("a != b").select("run")
+    places = written(places.join(shared, "run"), "shared-places")
+    # a and b are two holders, the same one if a stretch has no other
+    known = written(places.groupBy("run", "stretch", "size").agg(
+        F.min(owner).alias("a"), F.max(owner).alias("b"), F.min(F.struct("doc_id", "text_hash", "first")).alias("at")), "stretches")
+    # a stretch of one document may share windows with other stretches of its run
+    mixed = known.join(known.where("a = b").select("run").distinct(), "run")
+    wanted = mixed.groupBy("at.doc_id", "at.text_hash").agg(F.collect_list(F.struct("stretch", "at.first", "size")).alias("places"))
+    same = lambda c: F.col(f"d.{c}").eqNullSafe(F.col(f"w.{c}"))
+    hashed = (docs.alias("d").join(wanted.alias("w"), same("doc_id") & same("text_hash")).select("text", "places")
+              .mapInArrow(_window_rows(least_words), "stretch long, windows array<long>"))
+    windows = (written(hashed.join(known.select("stretch", "a", "b"), "stretch"), "windows")
+               .select("stretch", "a", "b", F.posexplode("windows").alias("at", "window")))
+    held = windows.groupBy("window").agg(F.min("a").alias("a"), F.max("b").alias("b")).where("a != b")
+    parts = (windows.where("a = b").select("stretch", "at", "window").join(held, "window")
+             .groupBy("stretch").agg(F.min("at").alias("from"), F.max("at").alias("to"), F.min("a").alias("a"), F.max("b").alias("b")))
+    whole = known.where("a != b").select("stretch", F.lit(0).alias("from"), (F.col("size") - 1).alias("to"), "a", "b")
+    other = lambda c: F.when(F.col(c) != owner, F.col(f"{c}.doc_id")).alias(c)
+    return _merged(places.join(whole.unionByName(parts), "stretch").select(
+        "doc_id", "text_hash", (F.col("first") + F.col("from")).alias("first"),
+        (F.col("first") + F.col("to") + least_words).alias("last"), other("a"), other("b")))
 
 
 def _merged(matches: DataFrame) -> DataFrame:
     """Overlapping and touching matches of a document as one."""
-    own = Window.partitionBy("doc_id", "text_hash").orderBy("first", "last", "other_doc_id")
+    own = Window.partitionBy("doc_id", "text_hash").orderBy("first", "last")
     reached = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    return (matches.distinct().withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(1)))
-            .withColumn("passage", F.sum("new").over(own)).groupBy("doc_id", "text_hash", "passage")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("other_doc_id").alias("other_doc_ids"))
+    return (matches.withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(1)))
+            .withColumn("passage", F.sum("new").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "text_hash", "passage")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.array_union(F.collect_set("a"), F.collect_set("b")).alias("other_doc_ids"))
             .drop("passage"))
 
 

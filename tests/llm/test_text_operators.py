@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,19 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert suffix_dedup.repeated_passages(docs.limit(0)).count() == 0
 
 
+def _words_shared(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return {(r.doc_id, r["first"], r["last"]) for r in suffix_dedup.repeated_passages(docs).collect()}
+
+
+def test_every_occurrence_of_a_shared_passage_is_found(spark):
+    words = partial(prose, rng=random.Random(5))
+    passage = words(60)
+    several = " ".join(f"{words(70)} {passage} a{k}" for k in range(3))
+    assert _words_shared(spark, [several, f"{words(80)} {passage} b"]) == {
+        (0, 70, 130), (0, 201, 261), (0, 332, 392), (1, 80, 140)}
+
+
 def test_licence_notices_are_named_and_other_lines_are_not(spark):
     rows = [(i, prose(20) + "\nthe license of " + prose(5)) for i in range(300)]
     rows += [(1000, prose(9) + "\nReleased under the MIT License."), (1001, "Licensed under CC BY-NC 4.0.\n" + prose(4)),
