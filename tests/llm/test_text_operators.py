@@ -95,6 +95,14 @@ def test_every_occurrence_of_a_shared_passage_is_found(spark):
         (0, 70, 130), (0, 201, 261), (0, 332, 392), (1, 80, 140)}
 
 
+def test_a_common_phrase_does_not_hide_a_longer_shared_passage(spark):
+    words = partial(prose, rng=random.Random(6))
+    phrase = words(30)
+    many = [f"{words(60)} {phrase} {word} {words(60)}" for word in WORDS]
+    pairs = [f"{words(50)} x{k} {left} {phrase} {end}" for k, left in enumerate(words(21) for _ in range(12)) for end in ("a", "z")]
+    assert _words_shared(spark, pairs + many) == {(i, 50, 102) for i in range(24)}
+
+
 def test_licence_notices_are_named_and_other_lines_are_not(spark):
     rows = [(i, prose(20) + "\nthe license of " + prose(5)) for i in range(300)]
     rows += [(1000, prose(9) + "\nReleased under the MIT License."), (1001, "Licensed under CC BY-NC 4.0.\n" + prose(4)),
