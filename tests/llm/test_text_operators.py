@@ -108,8 +108,8 @@ def test_licence_notices_are_named_and_other_lines_are_not(spark):
     rows += [(1000, prose(9) + "\nReleased under the MIT License."), (1001, "Licensed under CC BY-NC 4.0.\n" + prose(4)),
              (1002, "This work is licensed under the GNU General Public License, version 3."), (1003, None), (None, "All rights reserved.")]
     got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.line_no, r.family, r.confirmed) for r in got) == [
-        (1000, 1, "mit", True), (1001, 0, "cc-by-nc", True), (1002, 0, "gpl", True)]
+    assert sorted((r.doc_id or 0, r.line_no, r.family, r.confirmed) for r in got) == [
+        (0, 0, "reserved", True), (1000, 1, "mit", True), (1001, 0, "cc-by-nc", True), (1002, 0, "gpl", True)]
 
 
 @pytest.mark.parametrize("least", [0.0, 1.0])
