@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,7 +24,8 @@ from marquee.llm.common import read_table, slices, texts, written
 
 VOCABULARY = "word_bpe_49k.json"
 #: Pre-tokens whose counts every task holds, and their greatest length in characters.
-FREQUENT, _SHORT = 100_000, 40
+FREQUENT, _SHORT = 250_000, 40
+_SIGNS = ".,;:!?)"
 #: Distinct words that a task remembers or counts at a time.
 _WORDS = 300_000
 
@@ -32,7 +34,8 @@ class _PreTokens(dict):
     """The pre-tokens of a word (bytes without ASCII white space), worked out once.
 
     White space ends every pre-token, so that words can be taken one by one.  A special token's string
-    inside a word is cut out first and stays as it is.
+    inside a word is cut out first and stays as it is.  Most words are letters with perhaps a few signs at
+    the end; where the tokenizer makes lower-case letters and signs of those, so does Python, much faster.
     """
 
     def __init__(self, tokenizer):
@@ -40,16 +43,22 @@ class _PreTokens(dict):
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(f"({'|'.join(sorted(special, key=len, reverse=True))})") if special else None
+        self.plain = self._split(f"Éa{_SIGNS}") == ["éa", _SIGNS]
+
+    def _split(self, text: str) -> list[str]:
+        text = self.normalizer.normalize_str(text) if self.normalizer else text
+        return [text[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(text)]
 
     def __missing__(self, word: bytes) -> list[str]:
-        found = []
         text = word.decode("utf-8", "replace")
-        for k, part in enumerate(self.special.split(text) if self.special else [text]):
-            if k % 2:
-                found.append(part)
-            elif part:
-                part = self.normalizer.normalize_str(part) if self.normalizer else part
-                found += [token for token, _ in self.splitter.pre_tokenize_str(part)]
+        letters = text.rstrip(_SIGNS)
+        # Python alone has a special lower case for a sigma at the end of a word
+        if self.plain and letters.isalpha() and "Σ" not in letters and is_normalized("NFC", letters):
+            found = [letters.lower(), text[len(letters):]] if len(letters) < len(text) else [letters.lower()]
+        else:
+            found = []
+            for k, part in enumerate(self.special.split(text) if self.special else [text]):
+                found += [part] if k % 2 else self._split(part)
         if len(self) < _WORDS:
             self[word] = found
         return found
@@ -84,17 +93,31 @@ def _pieces(vocabulary):
     def rows(batches):
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_str(vocabulary.value)
-        model, special = tokenizer.model, {t.content for t in tokenizer.get_added_tokens_decoder().values()}
         for batch in slices(batches, 5000):
-            pieces = [1 if t in special else len(model.tokenize(t)) for t in batch.column("pre_token").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int64())], ["pre_token", "n", "pieces"])
+            found = tokenizer.encode_batch_fast(batch.column("pre_token").to_pylist(), add_special_tokens=False)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(f) for f in found], pa.int64())],
+                                             ["pre_token", "n", "pieces"])
     return rows
 
 
+def _frequent(pieces: DataFrame) -> dict[str, int]:
+    """Pieces of the most frequent pre-tokens, at most ``FREQUENT``: those above a threshold on their number."""
+    band = F.floor(4 * F.log2("n")).alias("band")
+    short = pieces.where(F.length("pre_token") <= _SHORT)
+    bands, total, least = short.groupBy(band).count().orderBy(F.desc("band")).collect(), 0, None
+    for row in bands:
+        total += row["count"]
+        if total > FREQUENT:
+            break
+        least = row["band"]
+    if least is None:
+        return {}
+    top = short.where(F.floor(4 * F.log2("n")) >= least).select("pre_token", "pieces").toPandas()
+    return dict(zip(top["pre_token"], top["pieces"].tolist()))
+
+
 def _document_rows(vocabulary, frequent):
     """For each document: the pieces of its frequent pre-tokens, and its other pre-tokens with their number."""
-    kind = pa.list_(pa.struct([("pre_token", pa.string()), ("n", pa.int64())]))
-
     def rows(batches):
         from tokenizers import Tokenizer
         pre_tokens, pieces = _PreTokens(Tokenizer.from_str(vocabulary.value)), frequent.value
@@ -110,7 +133,7 @@ def _document_rows(vocabulary, frequent):
 
         known, row = Known(), TaskContext.get().partitionId() << 33
         for batch in slices(batches):
-            out = []
+            out, tokens, numbers, ends = [], [], [], [0]
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 total, rare = 0, Counter()
                 for word, n in Counter(text.split()).items():
@@ -118,12 +141,15 @@ def _document_rows(vocabulary, frequent):
                     total += some * n
                     for token in others:
                         rare[token] += n
-                out.append((row, len(text), total, [{"pre_token": t, "n": n} for t, n in rare.items()]))
+                tokens += rare
+                numbers += rare.values()
+                ends.append(len(tokens))
+                out.append((row, len(text), total))
                 row += 1
-            columns = list(zip(*out)) if out else [[]] * 4
+            others = pa.StructArray.from_arrays([pa.array(tokens, pa.string()), pa.array(numbers, pa.int64())], ["pre_token", "n"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *[pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.int64(), pa.int64(), kind])]],
-                ["doc_id", "row", "n_bytes", "known", "rare"])
+                [batch.column("doc_id"), *[pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 3)],
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others)], ["doc_id", "row", "n_bytes", "known", "rare"])
     return rows
 
 
@@ -140,9 +166,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     distinct = (docs.select("text").mapInArrow(_frequencies(shared), "pre_token string, n long")
                 .groupBy("pre_token").agg(F.sum("n").alias("n")))
     pieces = written(distinct.mapInArrow(_pieces(shared), "pre_token string, n long, pieces long"), "pieces")
-    top = (pieces.where(F.length("pre_token") <= _SHORT).orderBy(F.desc("n"), "pre_token").limit(FREQUENT)
-           .select("pre_token", "pieces").toPandas())
-    frequent = context.broadcast(dict(zip(top["pre_token"], top["pieces"].tolist())))
+    frequent = context.broadcast(_frequent(pieces))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     counted = written(docs.mapInArrow(_document_rows(shared, frequent), f"doc_id {kind}, row long, n_bytes long, known long, "
