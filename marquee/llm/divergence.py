@@ -24,29 +24,29 @@ from marquee.llm.common import read_table, slices, written
 _TERMS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _SCALE = 1_000_000_000
 #: (Group, term) pairs that a task counts at a time, and about how many it compares at a time.
-_HELD, _COMPARED = 400_000, 200_000
+_HELD, _COMPARED = 800_000, 200_000
+_DOC = 1 << 40
 
 
 def _term_rows(batches):
     """(lang, source, term, n, docs) of a task's documents, and one row without a term for each group."""
-    counts, found = defaultdict(Counter), defaultdict(Counter)
+    counts = defaultdict(dict)  # of each group and term: occurrences, plus _DOC for each document
 
     def summed():
         for (lang, source), words in counts.items():
-            terms, size = [None, *words], len(words) + 1
-            docs = found[lang, source]
+            size = len(words) + 1
+            sums = np.fromiter(words.values(), np.int64, len(words))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()), pa.array(terms, pa.binary()),
-                 pa.array([0, *words.values()], pa.int64()), pa.array([0, *[docs[t] for t in words]], pa.int64())],
-                ["lang", "source", "term", "n", "docs"])
+                [pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()), pa.array([None, *words], pa.binary()),
+                 pa.array(np.append(0, sums % _DOC)), pa.array(np.append(0, sums // _DOC))], ["lang", "source", "term", "n", "docs"])
         counts.clear()
-        found.clear()
 
     for batch in slices(batches):
         for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
-            words = Counter(text.translate(_TERMS).split())
-            counts[lang, source].update(words)
-            found[lang, source].update(words.keys())
+            group = counts[lang, source]
+            known = group.get
+            for term, n in Counter(text.translate(_TERMS).split()).items():
+                group[term] = known(term, 0) + n + _DOC
         if sum(map(len, counts.values())) > _HELD:
             yield from summed()
     yield from summed()
@@ -56,30 +56,40 @@ def _distance(p, q):
     return (p - q) * (p - q) // q
 
 
-def _pair_sums(rows: pd.DataFrame) -> pd.DataFrame:
-    """Distances between all sources of a language over one share of its terms.
+def _compared(top: int):
+    """Distances between all sources of a language over one share of its terms, and each source's ``top`` terms of those.
 
-    The sum over all terms is that with the other source's share of an absent word, plus what changes
+    The distance over all terms is that with the other source's share of an absent word, plus what changes
     where the other source has the word.
     """
-    groups, entries = rows[rows["term"].isna()].sort_values("source"), rows[rows["term"].notna()]
-    names, absent = groups["source"].to_numpy(), groups["share"].to_numpy(np.int64)
-    owner = np.searchsorted(names, entries["source"].to_numpy())
-    order = np.argsort(owner, kind="stable")
-    owner, share = owner[order], entries["share"].to_numpy(np.int64)[order]
-    term, terms = pd.factorize(entries["term"])
-    term = term[order]
-    bounds = np.searchsorted(owner, np.arange(len(names) + 1))
-    out = []
-    for k, name in enumerate(names):
-        mine = np.full(len(terms), absent[k])
-        mine[term[bounds[k]:bounds[k + 1]]] = share[bounds[k]:bounds[k + 1]]
-        values, times = np.unique(mine, return_counts=True)
-        base = _distance(values[None, :], absent[:, None]) @ times
-        change = np.append(0, np.cumsum(_distance(mine[term], share) - _distance(mine[term], absent[owner])))
-        out.append(pd.DataFrame({"lang": rows["lang"].iloc[0], "source": name, "item": names,
-                                 "value": base + change[bounds[1:]] - change[bounds[:-1]]}).drop(index=k))
-    return pd.concat(out)
+    def rows(rows: pd.DataFrame) -> pd.DataFrame:
+        groups, entries = rows[rows["term"].isna()].sort_values("source"), rows[rows["term"].notna()]
+        names, absent = groups["source"].to_numpy(), groups["share"].to_numpy(np.int64)
+        owner = np.searchsorted(names, entries["source"].to_numpy())
+        order = np.argsort(owner, kind="stable")
+        owner, share, usual = owner[order], *(entries[c].to_numpy(np.int64)[order] for c in ("share", "usual"))
+        term, terms = pd.factorize(entries["term"])
+        term = term[order]
+        excess = np.where(share > usual, _distance(share, usual), -1)
+        bounds = np.searchsorted(owner, np.arange(len(names) + 1))
+        out = []
+        for k, name in enumerate(names):
+            own = slice(bounds[k], bounds[k + 1])
+            mine = np.full(len(terms), absent[k])
+            mine[term[own]] = share[own]
+            values, times = np.unique(mine, return_counts=True)
+            base = _distance(values[None, :], absent[:, None]) @ times
+            change = np.append(0, np.cumsum(_distance(mine[term], share) - _distance(mine[term], absent[owner])))
+            out.append(pd.DataFrame({"source": name, "part": "pair", "item": names,
+                                     "value": base + change[bounds[1:]] - change[bounds[:-1]]}).drop(index=k))
+            values = excess[own]
+            least = np.partition(values, -top)[-top] if len(values) > top else 0
+            best = np.flatnonzero(values >= max(least, 0))
+            best = sorted(zip(-values[best], terms[term[own][best]]))[:top]
+            out.append(pd.DataFrame({"source": name, "part": "term", "item": [t.decode("utf-8", "replace") for _, t in best],
+                                     "value": [-v for v, _ in best]}))
+        return pd.concat(out).assign(lang=rows["lang"].iloc[0])
+    return rows
 
 
 def _share(n: str, total: str, terms: str):
@@ -98,10 +108,11 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     """
     columns = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
-    same = Window.partitionBy("lang", "term")
+    same = Window.partitionBy("term", "lang")
     counted = written(
         docs.select(*columns, text).mapInArrow(_term_rows, "lang string, source string, term binary, n long, docs long")
-        .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .repartition("term", "lang")  # one shuffle, of rows that each task has summed
+        .groupBy("term", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
         .withColumns({"lang_docs": F.sum("docs").over(same), "lang_n": F.sum("n").over(same),
                       "first": F.min("source").over(same)})
         .where(F.col("term").isNull() | (F.col("lang_docs") >= least_docs)), "terms")
@@ -115,17 +126,14 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     entries = (counted.where("term IS NOT NULL").join(groups, ["lang", "source"])
                .withColumns({"share": _share("n", "total", "terms"), "usual": _share("lang_n", "lang_total", "terms")}))
 
-    blocks = entries.select("lang", F.expr("pmod(xxhash64(term), blocks)").alias("block"), "source", "term", "share").unionByName(
+    blocks = entries.select("lang", F.expr("pmod(xxhash64(term), blocks)").alias("block"), "source", "term", "share", "usual").unionByName(
         groups.select("lang", F.expr("explode(sequence(0L, blocks - 1))").alias("block"), "source",
-                      F.lit(None).cast("binary").alias("term"), F.col("absent").alias("share")))
-    pairs = (blocks.groupBy("lang", "block").applyInPandas(_pair_sums, "lang string, source string, item string, value long")
-             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
-    own = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    ranked = lambda df, part: df.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(own).alias("rank"))
-    excess = entries.where("share > usual").select(
-        "lang", "source", F.col("term").cast("string").alias("item"),
-        F.expr("(share - usual) * (share - usual) DIV usual").alias("value"))
-    return ranked(pairs, "pair").unionByName(ranked(excess, "term").where(F.col("rank") <= top))
+                      F.lit(None).cast("binary").alias("term"), F.col("absent").alias("share"), F.lit(0).cast("long").alias("usual")))
+    return (blocks.groupBy("lang", "block")
+            .applyInPandas(_compared(top), "lang string, source string, part string, item string, value long")
+            .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")))
+            .where((F.col("part") == "pair") | (F.col("rank") <= top)))
 
 
 def audited_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
