@@ -1,9 +1,10 @@
 """Toxicity scores from a linear classifier over character n-grams, scaled by naive Bayes ratios.
 
 A text's features say which hashed character n-grams it holds.  Each is scaled by the log ratio of
-its smoothed frequency in toxic and other labelled texts, which leaves the classifier little to do
-for n-grams that say nothing and makes rare abusive ones count in texts of any length.  Only the
-n-grams whose ratio is certain enough take part, at most ``features`` of them.
+its smoothed frequency in toxic and other labelled texts.  Only n-grams that are much likelier in toxic
+texts take part, at most ``features`` of them, and none may speak for a text: one insult makes a text
+toxic, however long and harmless the rest is.  For the same reason the border lies close to what nearly
+all harmless labelled texts score, not half-way to the toxic ones, which mostly hold several insults.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ _BUCKET_BITS = 20
 _SIZES = (4, 5, 6, 7)
 #: Labelled texts that the classifier learns from, at most (about).
 MAX_ROWS = 40_000
+#: Least log ratio of a feature.
+_TELLING = 3.0
+#: The border: so far from this quantile of the harmless texts' sums to that one of the toxic texts'.
+_HARMLESS, _TOXIC, _WAY = 0.998, 0.1, 0.12
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LOWER[[9, 10, 11, 12, 13]] = 32
@@ -80,48 +85,49 @@ def _log_ratios(sample: DataFrame, features: int) -> tuple[np.ndarray, float] |
     error = F.sqrt(pooled * (1 - pooled) * (1 / total["toxic"] + 1 / total["other"]))
     sure = F.abs(rate("toxic", total["toxic"]) - rate("other", total["other"])) / error
     best = (counts.where("bucket >= 0").select("bucket", ratio.alias("ratio"), sure.alias("sure"))
-            .where("sure > 4").orderBy(F.desc("sure"), "bucket").limit(features).collect())
+            .where((F.col("sure") > 4) & (F.col("ratio") > _TELLING)).orderBy(F.desc("sure"), "bucket").limit(features).collect())
     ratios = np.zeros(1 << _BUCKET_BITS)
     ratios[[r["bucket"] for r in best]] = [r["ratio"] for r in best]
     return ratios, float(np.log(total["toxic"] / total["other"]))
 
 
 def _fitted(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, prior: float, penalty: float) -> Model:
-    """Ridge-penalised logistic regression by conjugate-gradient Newton steps on the scaled features."""
+    """Ridge-penalised logistic regression without negative weights, by accelerated projected gradient steps."""
     chosen = np.flatnonzero(ratios)
     column = np.zeros(len(ratios), np.int64)
     column[chosen] = np.arange(len(chosen))
     row_of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     col_of = column[np.concatenate(rows)] if len(row_of) else row_of
-    value = ratios[chosen][col_of]
-    width = len(chosen) + 1
+    value, width = ratios[chosen][col_of], len(chosen)
 
     def ahead(w):
         return np.bincount(row_of, value * w[col_of], len(rows)) + w[-1]
 
     def back(v):
-        return np.append(np.bincount(col_of, value * v[row_of], width - 1)[:width - 1], v.sum())
-
-    w, keep = np.append(np.zeros(width - 1), prior), np.append(np.full(width - 1, penalty), 1e-6)
-    for _ in range(12):
-        p = 1 / (1 + np.exp(-ahead(w)))
-        gradient = back(p - labels) + keep * w
-        curve, step, rest = p * (1 - p) + 1e-6, np.zeros(width), -gradient
-        way, size = rest.copy(), rest @ rest
-        for _ in range(40):
-            if size < 1e-8:
-                break
-            bent = back(curve * ahead(way)) + keep * way
-            by = size / (way @ bent)
-            step, rest = step + by * way, rest - by * bent
-            size, last = rest @ rest, size
-            way = rest + size / last * way
-        w = w + step
-        if np.abs(step).max() < 1e-4:
-            break
+        return np.append(np.bincount(col_of, value * v[row_of], width)[:width], v.sum())
+
+    way = np.ones(width + 1)
+    for _ in range(20):  # the greatest curvature, which bounds the steps
+        way = back(ahead(way))
+        curve = np.linalg.norm(way)
+        way /= curve
+    keep = np.append(np.full(width, penalty), 0)
+    w = at = np.append(np.zeros(width), prior)
+    pace = 1.0
+    for _ in range(300):
+        step = at - (back(1 / (1 + np.exp(-ahead(at))) - labels) + keep * at) / (curve / 4 + penalty)
+        step[:-1] = np.maximum(step[:-1], 0)
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        if (at - step) @ (step - w) > 0:
+            at, faster = step, 1.0
+        else:
+            at = step + (pace - 1) / faster * (step - w)
+        w, pace = step, faster
+    sums = ahead(np.append(w[:-1], 0))
+    low, high = np.quantile(sums[labels == 0], _HARMLESS), np.quantile(sums[labels == 1], _TOXIC)
     weights = np.zeros(len(ratios))
     weights[chosen] = w[:-1] * ratios[chosen]
-    return Model(weights, float(w[-1]))
+    return Model(weights, -float(low + _WAY * (high - low)) if high > low else float(w[-1]))
 
 
 def train(sample: DataFrame, features: int = 4096, penalty: float = 1.0) -> Model:
