@@ -33,6 +33,22 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+#: Buckets of a row key, of which ``in_buckets_of`` broadcasts those in use: a few megabytes at most.
+_BUCKETS = 1 << 20
+
+
+def in_buckets_of(docs: DataFrame, keys: DataFrame, key: str, inside: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` may be in ``keys``, or with ``inside=False`` those whose key is not.
+
+    Only the rows that may match need to be shuffled for a join, which saves moving most texts while
+    ``keys`` are few.  With many keys all rows may match, and nothing is lost.
+    """
+    bucket = F.pmod(F.col(key), F.lit(_BUCKETS)).alias("_bucket")
+    used = F.broadcast(keys.select(bucket).distinct())
+    return docs.withColumn("_bucket", F.pmod(F.col(key), F.lit(_BUCKETS))).join(
+        used, "_bucket", "left_semi" if inside else "left_anti").drop("_bucket")
+
+
 def held_out(id_col: str = "doc_id"):
     """True for the fifth of the ids (by CRC-32 of their text) that no model may learn from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))

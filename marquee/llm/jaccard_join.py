@@ -22,6 +22,7 @@ only.  The join finds all links that matter to the groups, at any size of a grou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import words
-from marquee.llm.common import read_table, slices, texts, written
+from marquee.llm.common import in_buckets_of, read_table, slices, texts, written
 from marquee.llm.components import connected_components
 
 _ROWS_PER_BATCH = 400_000
@@ -88,9 +89,9 @@ def _set_rows(size: int):
         for batch in slices(batches):
             sets = [words.text_shingles(t, size) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                [*(batch.column(c) for c in ("doc_id", "row_key", "text_key")), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_digest(s) if len(s) else None for s in sets], pa.int64())],
-                ["doc_id", "n_shingles", "node"])
+                ["doc_id", "row_key", "text_key", "n_shingles", "node"])
     return rows
 
 
@@ -135,7 +136,7 @@ def _token_rows(size: int):
 
 
 _COMPARED = "a long, b long, linked boolean, size long, differing long, held int, apart array<long>"
-#: A pivot's common elements are those that at least one of so many of its sets differs in.
+#: A pivot with more sets than this gets its common elements from about so many of them.
 _COMMON = 32
 
 
@@ -167,24 +168,27 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_compared_rows(percent), _COMPARED)
 
 
-def _prefixes(compared: DataFrame) -> DataFrame:
-    """(a, pivot, linked, size, differing, place, token) of the differences that the prefix filter needs.
+def _shared_differences(compared: DataFrame) -> DataFrame:
+    """(a, pivot, place, token) of the differences from a pivot that the prefix filter needs and several sets have.
 
-    The differences from a pivot are ordered by how many of its sets have them, the rarest first, so
-    that what most copies have in common and the pivot lacks makes no candidates.  Pivots that leave
-    no pair open have no rows.
+    The differences from a pivot with many sets are ordered so that those that most of its sets have come
+    last: what most copies have in common and the pivot lacks then makes no candidates.  A few of the
+    sets tell which these are, since any one order for all sets of a pivot finds the same links.  Pivots
+    that leave no pair open have no rows.
     """
     undecided = (compared.groupBy("b").agg(F.count("*").alias("sets"), F.count_if(~F.col("linked")).alias("unlinked"))
                  .where("sets > 1 AND unlinked > 0").select("b", "sets"))
     compared = compared.join(undecided, "b")
-    common = (compared.select("b", "sets", F.explode("apart").alias("token")).groupBy("b", "sets", "token").agg(F.count("*").alias("n"))
-              .where((F.col("n") > 1) & (F.col("n") * _COMMON >= F.col("sets")))
-              .groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "token")))["token"].alias("common")))
+    some = compared.where((F.col("sets") > _COMMON) & (F.pmod(F.xxhash64("a"), F.col("sets")) < _COMMON))
+    common = (some.select("b", F.explode("apart").alias("token")).groupBy("b", "token").agg(F.count("*").alias("n"))
+              .where("n > 1").groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "token")))["token"].alias("common")))
     ordered = F.when(F.col("common").isNull(), F.col("apart")).otherwise(
         F.concat(F.array_except("apart", "common"), F.array_intersect("common", "apart")))
-    return compared.join(common, "b", "left").select(
-        "a", F.col("b").alias("pivot"), "linked", "size", "differing",
-        F.posexplode(F.slice(ordered, F.lit(1), F.col("held"))).alias("place", "token"))
+    same = Window.partitionBy("token", "pivot")
+    return (compared.join(common, "b", "left")
+            .select("a", F.col("b").alias("pivot"), "linked", F.posexplode(F.slice(ordered, F.lit(1), F.col("held"))).alias("place", "token"))
+            .select("*", F.count("*").over(same).alias("sets"), F.bool_and("linked").over(same).alias("decided"))
+            .where("sets > 1 AND NOT decided").select("a", "pivot", "place", "token"))
 
 
 def _shared_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -201,17 +205,14 @@ def _shared_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
             .where("rank > spare").select("node", "signature", "common"))
 
 
-def jaccard_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row: ``component_id`` is the least id that links reach.
+def _grouped(docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """(doc_id, row_key, text_key, n_shingles, node) of every row: ``node`` is the same for all rows of a group.
 
-    Words are lower-cased (A-Z) runs without white space.  A text of fewer words than a shingle has
-    one shingle, its whole sequence; a null, empty or blank text has none, links with nothing and is
-    its own component.  Rows with equal sets are always in one component, repeated rows and ids
-    included; a null id never names a component unless all ids in it are null.
+    ``docs`` has (doc_id, row_key, text_key, text).  Rows without shingles have no node.
     """
-    docs = texts(docs, id_col, text_col).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = written(docs.mapInArrow(_set_rows(words_per_shingle), "doc_id long, n_shingles long, node long"), "sets")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sets = written(docs.mapInArrow(_set_rows(words_per_shingle),
+                                   f"doc_id {kind}, row_key long, text_key long, n_shingles long, node long"), "sets")
     kept = written(_shared_signatures(docs, words_per_shingle, percent), "signatures")
 
     # the set that shares the most signatures is the most central one
@@ -219,13 +220,15 @@ def jaccard_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     stars = written(kept.join(pivots, "signature").select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
                     .where("a != b").distinct(), "stars")
     wanted = stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()
-    sources = sets.join(wanted, "node").where("doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    tokens = written(docs.join(sources.select("doc_id").distinct(), "doc_id").select("text")
+    sources = written(sets.join(wanted, "node").groupBy("node").agg(F.min("text_key").alias("text_key")), "sources")
+    tokens = written(in_buckets_of(docs.select("text_key", "text"), sources, "text_key")
+                     .join(sources.select("text_key").distinct(), "text_key", "left_semi").select("text")
                      .mapInArrow(_token_rows(words_per_shingle), "node long, tokens binary")
                      .join(wanted, "node", "left_semi").dropDuplicates(["node"]), "tokens")
     compared = written(_compared(stars, tokens, percent), "compared")
 
-    entries = _prefixes(compared)
+    shared = written(_shared_differences(compared), "differences")
+    entries = shared.join(compared.select("a", F.col("b").alias("pivot"), "linked", "size", "differing"), ["a", "pivot"])
     left, right = entries.where("NOT linked").alias("x"), entries.alias("y")
     # what follows the first shared element bounds how many the differences can share
     sharable = F.least(F.expr("x.differing - x.place"), F.expr("y.differing - y.place"))
@@ -236,9 +239,27 @@ def jaccard_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
               .select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct())
     links = (compared.where("linked").select("a", "b")
              .unionByName(_compared(others, tokens, percent).where("linked").select("a", "b")))
+    return sets.join(connected_components(links), "node", "left").select(
+        "doc_id", "row_key", "text_key", "n_shingles", F.coalesce("component", "node").alias("node"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key`` (equal for rows of equal id and text) and ``text_key``."""
+    return docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "text_key": F.xxhash64("text", F.lit(1))})
+
 
-    grouped = (sets.join(connected_components(links), "node", "left")
-               .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("node")))
+def jaccard_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row: ``component_id`` is the least id that links reach.
+
+    Words are lower-cased (A-Z) runs without white space.  A text of fewer words than a shingle has
+    one shingle, its whole sequence; a null, empty or blank text has none, links with nothing and is
+    its own component.  Rows with equal sets are always in one component, repeated rows and ids
+    included.  Rows without an id link like all others; a null id never names a component unless all
+    ids in it are null.
+    """
+    docs = texts(docs, id_col, text_col).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    grouped = _grouped(_keyed(docs), words_per_shingle, percent)
     least = grouped.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
@@ -252,11 +273,22 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the least id.
 
-    Repeated ids keep one row; rows without an id stay.
+    Rows are told apart by id and text, so that of two texts with one id only a copy goes; equal rows
+    stay once.  Rows without an id stay, but links run through them too.
     """
-    groups = jaccard_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    first = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64("text"))
-    taken = "".join(docs.columns) + "_row"
-    return (docs.join(copies, "doc_id", "left_anti").withColumn(taken, F.row_number().over(first))
-            .where(F.col("doc_id").isNull() | (F.col(taken) == 1)).drop(taken))
+    keys = ["_row_key", "_text_key"]
+    rows = _keyed(texts(docs))
+    grouped = written(_grouped(rows, 5, 80).where("doc_id IS NOT NULL").select(
+        F.struct("doc_id", "row_key", "text_key").alias("row"), F.coalesce("node", "row_key").alias("node"))
+        .groupBy("node", "row").agg(F.count("*").alias("n")), "groups")
+    first = grouped.groupBy("node").agg(F.min("row").alias("first"))
+    # what goes, and what stays once of several equal rows
+    gone = written(grouped.join(first, "node").where("row != first OR n > 1").select(
+        F.col("row.row_key").alias(keys[0]), F.col("row.text_key").alias(keys[1]), F.expr("row = first").alias("_once")), "copies")
+
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.withColumns({keys[0]: F.xxhash64("doc_id", text), keys[1]: F.xxhash64(text, F.lit(1))})
+    touched = in_buckets_of(keyed, gone, keys[0]).join(gone, keys, "left")
+    parts = [in_buckets_of(keyed, gone, keys[0], inside=False), touched.where("_once IS NULL"),
+             touched.where("_once").dropDuplicates(keys)]
+    return reduce(DataFrame.unionByName, [p.select(*docs.columns) for p in parts])

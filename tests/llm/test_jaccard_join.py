@@ -1,7 +1,7 @@
 import random
 import re
 
-from marquee.llm.jaccard_join import _COMPARED, _prefixes, jaccard_groups, without_near_copies
+from marquee.llm.jaccard_join import _COMPARED, _shared_differences, jaccard_groups, without_near_copies
 
 
 def _set(text, k):
@@ -65,10 +65,21 @@ def test_one_document_of_each_group_stays(spark):
     assert without_near_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_are_told_by_row_and_linked_through_rows_without_id(spark):
+    word = [f"w{i}" for i in range(60)]
+    text = lambda start: " ".join(word[start:start + 50])
+    other = " ".join(f"v{i}" for i in range(50))
+    rows = [(1, text(0)), (2, text(3)), (2, other), (None, text(5)), (4, text(10)), (4, text(10)), (6, ""), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {(r.doc_id, r.component_id) for r in jaccard_groups(docs.where("doc_id IS NULL OR doc_id != 2")).collect()}
+    assert groups == {(1, 1), (None, 1), (4, 1), (6, 6)}
+    assert sorted(without_near_copies(docs).collect(), key=str) == sorted([rows[0], rows[2], rows[3], rows[6]], key=str)
+
+
 def test_what_most_copies_share_makes_no_candidates(spark):
     # every set has elements 1 and 2 that the pivot lacks, and three of its own
     sets = [(k, 0, False, 50, 5, 3, [1, 2, *range(10 * k, 10 * k + 3)]) for k in range(1, 101)]
     settled = [(200, 300, True, 50, 2, 2, [1, 2]), (201, 300, True, 50, 2, 2, [1, 2])]
-    got = _prefixes(spark.createDataFrame(sets + settled, _COMPARED)).collect()
-    assert sorted((r["a"], r["pivot"], r["place"], r["token"]) for r in got) == [
-        (k, 0, i, 10 * k + i) for k in range(1, 101) for i in range(3)]
+    also = [(500, 0, True, 50, 5, 3, [2, 10, 2000, 1, 2001])]
+    got = _shared_differences(spark.createDataFrame(sets + settled + also, _COMPARED)).collect()
+    assert sorted((r["a"], r["pivot"], r["place"], r["token"]) for r in got) == [(1, 0, 0, 10), (500, 0, 0, 10)]
