@@ -136,8 +136,8 @@ def _token_rows(size: int):
 
 
 _COMPARED = "a long, b long, linked boolean, size long, differing long, held int, apart array<long>"
-#: A pivot with more sets than this gets its common elements from about so many of them.
-_COMMON = 32
+#: About so many of a pivot's sets tell which elements are common.
+_COMMON = 8
 
 
 def _compared_rows(percent: int):
@@ -171,7 +171,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _shared_differences(compared: DataFrame) -> DataFrame:
     """(a, pivot, place, token) of the differences from a pivot that the prefix filter needs and several sets have.
 
-    The differences from a pivot with many sets are ordered so that those that most of its sets have come
+    The differences from a pivot are ordered so that those that most of its sets have come
     last: what most copies have in common and the pivot lacks then makes no candidates.  A few of the
     sets tell which these are, since any one order for all sets of a pivot finds the same links.  Pivots
     that leave no pair open have no rows.
@@ -179,7 +179,7 @@ def _shared_differences(compared: DataFrame) -> DataFrame:
     undecided = (compared.groupBy("b").agg(F.count("*").alias("sets"), F.count_if(~F.col("linked")).alias("unlinked"))
                  .where("sets > 1 AND unlinked > 0").select("b", "sets"))
     compared = compared.join(undecided, "b")
-    some = compared.where((F.col("sets") > _COMMON) & (F.pmod(F.xxhash64("a"), F.col("sets")) < _COMMON))
+    some = compared.where(F.pmod(F.xxhash64("a"), F.col("sets")) < _COMMON)
     common = (some.select("b", F.explode("apart").alias("token")).groupBy("b", "token").agg(F.count("*").alias("n"))
               .where("n > 1").groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "token")))["token"].alias("common")))
     ordered = F.when(F.col("common").isNull(), F.col("apart")).otherwise(
