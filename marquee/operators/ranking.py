@@ -47,3 +47,33 @@ def head_and_tail(ranked: DataFrame, k: int = 5, rank_col: str = "rank") -> Data
     head = ranked.filter(F.col(rank_col) <= k).withColumn("end", F.lit("head"))
     tail = ranked.filter(F.col(rank_col) > last - k).withColumn("end", F.lit("tail"))
     return head.unionByName(tail)
+
+
+def reach_of_unseen(seen: DataFrame, users: DataFrame, k: int, n: int, user: str = "user_id", rank_col: str = "rank") -> DataFrame:
+    """Per user, the rank (``reach``) of the ``k``-th item that the user has not seen; ``n`` if there are fewer.
+
+    ``seen`` holds (user, rank) of the seen items, each once, among ``n`` ranked ones.  The i-th seen item
+    lies before the k-th unseen one when fewer than ``k`` unseen ones come before it.  No user meets
+    more items than it has seen.
+    """
+    order = F.row_number().over(Window.partitionBy(user).orderBy(rank_col))
+    passed = (seen.select(user, rank_col, order.alias("_i")).where(F.col(rank_col) - F.col("_i") < k)
+              .groupBy(user).agg(F.count(F.lit(1)).alias("_passed")))
+    return users.join(passed, user, "left").withColumn(
+        "reach", F.least(F.coalesce("_passed", F.lit(0)) + k, F.lit(n)).cast("bigint")).drop("_passed")
+
+
+def end_of_ties(ranked: DataFrame, value: str, slack: float, rank_col: str = "rank", run: int = 4096) -> DataFrame:
+    """(rank, end) of every item: ``end`` is the last rank whose ``value`` is tied to it, directly or through others.
+
+    Neighbours in the ranking (by ``value``, descending) are tied when they differ by ``slack`` at most.
+    The next break is looked up within runs of ranks; only a row per run is ordered as a whole.
+    """
+    after = ranked.select((F.col(rank_col) - 1).alias(rank_col), F.col(value).alias("_next"))
+    parted = F.col("_next").isNull() | (F.col(value) - F.col("_next") > slack)
+    breaks = ranked.join(after, rank_col, "left").select(
+        rank_col, F.when(parted, F.col(rank_col)).alias("_break"), F.expr(f"{rank_col} DIV {run}").alias("_run"))
+    later = (breaks.groupBy("_run").agg(F.min("_break").alias("_first")).withColumn(
+        "_later", F.min("_first").over(Window.orderBy(F.desc("_run")).rowsBetween(Window.unboundedPreceding, -1))))
+    within = F.min("_break").over(Window.partitionBy("_run").orderBy(F.desc(rank_col)))
+    return breaks.withColumn("_within", within).join(later, "_run").select(rank_col, F.coalesce("_within", "_later").alias("end"))

@@ -102,7 +102,7 @@ def regularized_effects(spark: SparkSession, tables_dir: str, lam: float = 1.0)
     return out
 
 
-REGULARIZED_EFFECTS_SQL = with_prepared("""
+REGULARIZED_CTE = """
 , mu AS (SELECT AVG(rating) AS mu FROM prepared),
 e1 AS (SELECT p.*, rating - mu AS r0 FROM prepared p, mu),
 bm AS (SELECT movie_id, COUNT(*) AS n, SUM(r0) / (COUNT(*) + 1.0) AS effect FROM e1 GROUP BY movie_id),
@@ -113,7 +113,9 @@ bg AS (SELECT genres, COUNT(*) AS n, SUM(r2) / (COUNT(*) + 1.0) AS effect FROM e
 e4 AS (SELECT e3.*, r2 - bg.effect AS r3 FROM e3 JOIN bg ON e3.genres IS NOT DISTINCT FROM bg.genres),
 by_ AS (SELECT release_year, COUNT(*) AS n, SUM(r3) / (COUNT(*) + 1.0) AS effect FROM e4 GROUP BY release_year),
 e5 AS (SELECT e4.*, r3 - by_.effect AS r4 FROM e4 JOIN by_ ON e4.release_year IS NOT DISTINCT FROM by_.release_year),
-bv AS (SELECT rating_variety, COUNT(*) AS n, AVG(r4) / (COUNT(*) + 1.0) AS effect FROM e5 GROUP BY rating_variety)
+bv AS (SELECT rating_variety, COUNT(*) AS n, AVG(r4) / (COUNT(*) + 1.0) AS effect FROM e5 GROUP BY rating_variety)"""
+
+REGULARIZED_EFFECTS_SQL = with_prepared(REGULARIZED_CTE + """
 SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key, (SELECT COUNT(*) FROM prepared) AS n, mu AS value FROM mu
 UNION ALL SELECT 'movie', CAST(movie_id AS VARCHAR), n, effect FROM bm
 UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), n, effect FROM bu
