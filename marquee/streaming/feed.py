@@ -1,11 +1,9 @@
 """Structured Streaming jobs over the live rating feed.
 
 The feed is read as a file stream with a declared schema and landed once
-per event (its earliest delivery) by a landing stream whose state store keeps
-each event's earliest delivery; the other streams read the landed table as
-their source.  State lives in Spark's state
-store, so the work per micro-batch is proportional to the batch, not to the
-history.
+per event (its earliest delivery) by a landing stream that joins each batch
+with the events landed before; the other streams read the landed table as
+their source.  Their state lives in Spark's state store.
 Stateful aggregations run in update mode and land their changed keys in a
 ``ChangelogTable``; the streaming checkpoint and the sink live under the
 job's stage folder, so a stopped job restarts where it stopped, without
@@ -19,14 +17,17 @@ allow, and stops.  Scheduled repeatedly, that is continuous ingestion.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.columns import is_valid_rating
+from marquee.operators.ranking import rank_rows
 from marquee.session import StageStore, _hadoop_fs, path_exists, read_text_file, work_root, write_text_file
 from marquee.sources.tables import SCHEMAS, read_table, table_path
 from marquee.streaming.sinks import ChangelogTable
@@ -71,14 +72,46 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
 STATE_VERSION = 2
 
 
+def _feed_files(spark: SparkSession, tables_dir: str) -> dict[str, list[int]]:
+    """Size and modification time of each of the feed's files."""
+    path, glob = _feed_location(spark, tables_dir)
+    fs, jpath = _hadoop_fs(spark, path)
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{glob or '*.parquet'}")) if fs.exists(jpath) else None
+    return {f.getPath().getName(): [f.getLen(), f.getModificationTime()] for f in found or []}
+
+
+def _generation(spark: SparkSession, tables_dir: str, folder: str) -> int:
+    """Number of the feed's generation: it rises when a file that was there before has changed or is gone.
+
+    Spark reads each file path once, so a job that went on over a rewritten file would miss its events.
+    ``folder`` keeps a list of files for each state of the feed that a job has met.
+    """
+    now = _feed_files(spark, tables_dir)
+    fs, jpath = _hadoop_fs(spark, folder)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(jpath)) if fs.exists(jpath) else []
+    names = [n for n in names if n.endswith(".json")]
+    if not names:
+        generation, step = 0, 0
+    else:
+        generation, step = (int(part) for part in names[-1].removesuffix(".json").split("-"))
+        known = json.loads(read_text_file(spark, f"{folder}/{names[-1]}"))
+        if known == now:
+            return generation
+        same = all(now.get(name) == was for name, was in known.items())
+        generation, step = (generation, step + 1) if same else (generation + 1, 0)
+    write_text_file(spark, f"{folder}/{generation:08d}-{step:08d}.json", json.dumps(now))
+    return generation
+
+
 def _job(spark: SparkSession, tables_dir: str, name: str) -> str:
     """The folder of a stream job's checkpoint and tables.
 
-    It is named after the job, the feed's path and the state version, so that a run after new files
-    have arrived goes on from the last one.
+    It is named after the job, the feed's path, the state version and the feed's generation: a run after new
+    files have arrived goes on from the last one, and a run after a file was rewritten starts anew.
     """
     key = hashlib.sha1(f"{table_path(tables_dir, 'rating_feed')}|{STATE_VERSION}".encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/marquee-streams/{name}-{key}"
+    root = f"{work_root(spark)}/marquee-streams"
+    return f"{root}/{name}-{key}-{_generation(spark, tables_dir, f'{root}/feed-files-{key}')}"
 
 
 LANDED_SCHEMA = T.StructType([*SCHEMAS["rating_feed"].fields])
@@ -148,9 +181,9 @@ def land_feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int |
     return f"{base}/landed"
 
 
-def landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed events (each event once) as a stream over the committed batch folders."""
-    out = land_feed(spark, tables_dir)
+    out = land_feed(spark, tables_dir, max_files_per_trigger)
     return spark.readStream.schema(LANDED_SCHEMA).parquet(f"{out}/{_BATCH_PREFIX}*")
 
 
@@ -257,46 +290,100 @@ def distinct_feed_events(feed: DataFrame) -> DataFrame:
     return first.select("_e.*", "deliveries")
 
 
-def with_watermark_lateness(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                            bucket_seconds: int = 60) -> DataFrame:
-    """Add ``watermark_time`` and ``late`` by the per-event watermark rule.
+@dataclass
+class Mark:
+    """What earlier batches leave for the watermark: the last arrival, and the greatest event times before and up to it."""
 
-    An event's watermark is the greatest event time among events that arrived
-    strictly earlier; it is late when its event time is more than the delay
-    before that.  The running maximum over arrival order is computed in two
-    levels: an exclusive running maximum over per-minute arrival buckets (one
-    row per minute of the feed's span), and a running maximum within each
-    minute, ordered by arrival time.
+    arrival: int | None = None
+    before: int | None = None
+    latest: int | None = None
+
+
+def with_watermark_lateness(events: DataFrame, carried: Mark = Mark(), delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                            run: int = 4096) -> DataFrame:
+    """Add ``late`` and ``lateness_seconds`` by the per-event watermark rule.
+
+    An event's watermark is the greatest event time among events that arrived strictly earlier, those
+    ``carried`` from earlier batches included; it is late when its event time is more than the delay before
+    that.  The running maximum is taken over the distinct arrival times, in runs of equal length and then
+    over one row per run, so that no busy minute lands in one task.
+    """
+    tagged = events.withColumns({"_a": F.unix_micros("arrival_time"), "_e": F.unix_micros("event_time")})
+    ranked = rank_rows(tagged.groupBy("_a").agg(F.max("_e").alias("_top")), [F.asc("_a")], "_rank").withColumn(
+        "_run", F.expr(f"_rank DIV {run}"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    before_run = ranked.groupBy("_run").agg(F.max("_top").alias("_top")).select(
+        "_run", F.max("_top").over(earlier.orderBy("_run")).alias("_before"))
+    within = F.max("_top").over(earlier.partitionBy("_run").orderBy("_rank"))
+    kept = [F.lit(v).cast("bigint") for v in (carried.arrival, carried.before, carried.latest)]
+    marks = ranked.withColumn("_within", within).join(before_run, "_run").select(
+        "_a", F.greatest("_within", "_before", F.when(F.col("_a") > kept[0], kept[2]).otherwise(kept[1])).alias("_mark"))
+    behind = F.col("_mark") - F.col("_e")
+    return tagged.join(marks, "_a").withColumns({
+        "late": F.coalesce(behind > delay_seconds * 1_000_000, F.lit(False)),
+        "lateness_seconds": F.floor(behind / 1_000_000)}).drop("_a", "_e", "_mark")
+
+
+def _next_mark(events: DataFrame, carried: Mark) -> Mark:
+    arrival, event = F.unix_micros("arrival_time"), F.unix_micros("event_time")
+    last, latest = events.agg(F.max(arrival), F.max(event)).first()
+    if last is None:
+        return carried
+    before = events.where(arrival < last).agg(F.max(event)).first()[0]
+    top = lambda *values: max((v for v in values if v is not None), default=None)
+    earlier = carried.before if carried.arrival is not None and carried.arrival >= last else carried.latest
+    return Mark(top(last, carried.arrival), top(before, earlier), top(latest, carried.latest))
+
+
+def watermarked_hours(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                      delay_seconds: int = WATERMARK_DELAY_SECONDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The landed feed as a stream, cut at the watermark: (finished hours, open hours, late events).
+
+    The rule holds for each event, not only between micro-batches, so that the same rows come out for one
+    batch and for many, as long as batches come in the order of arrival.  Each batch hands the next one a
+    ``Mark`` and the hours that are still open, a few rows.  An hour is written to the finished ones once the
+    watermark passes its end; late events go to a table of their own.
     """
-    a, e = F.unix_micros("arrival_time"), F.unix_micros("event_time")
-    bucket_us = bucket_seconds * 1_000_000
-    tagged = events.withColumns({"_a": a, "_e": e, "_bucket": F.floor(a / bucket_us)})
-    per_bucket = tagged.groupBy("_bucket").agg(F.max("_e").alias("_bmax"))
-    # one row per arrival minute: bounded by the feed's time span, not its volume
-    carry = per_bucket.select("_bucket", F.max("_bmax").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    within = F.max("_e").over(Window.partitionBy("_bucket").orderBy("_a").rangeBetween(Window.unboundedPreceding, -1))
-    joined = tagged.join(F.broadcast(carry), "_bucket").withColumn("_within", within)
-    mark = F.greatest(F.col("_carry"), F.col("_within"))
-    late = F.coalesce(F.col("_e") < mark - F.lit(delay_seconds * 1_000_000), F.lit(False))
-    return (joined.withColumns({"_mark": mark, "late": late})
-            .withColumn("watermark_time", F.timestamp_micros("_mark"))
-            .withColumn("lateness_seconds", F.floor((F.col("_mark") - F.col("_e")) / 1_000_000))
-            .drop("_a", "_e", "_bucket", "_carry", "_within", "_mark"))
+    base = _job(spark, tables_dir, "watermarked-hours")
+    done, still_open, late = (ChangelogTable(spark, f"{base}/{name}") for name in ("finished", "open", "late"))
+    hour = "window_start timestamp, n_events long, n_rated long, rating_sum double"
+    judged_columns = "event_id long, event_time timestamp, arrival_time timestamp, lateness_seconds long"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        mark_file = f"{base}/marks/{{:020d}}"
+        carried = Mark(**json.loads(read_text_file(spark, mark_file.format(batch_id - 1)))) if batch_id else Mark()
+        judged = with_watermark_lateness(batch, carried, delay_seconds).persist()
+        mark = _next_mark(judged, carried)
+        late.write_batch(judged.filter("late").select("event_id", "event_time", "arrival_time", "lateness_seconds"), batch_id)
+        counted = judged.filter("NOT late").groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
+            F.coalesce(F.sum("rating"), F.lit(0.0)).alias("rating_sum"))
+        hours = counted.unionByName(still_open.batch(batch_id - 1, hour)).groupBy("window_start").agg(
+            *[F.sum(c).alias(c) for c in ("n_events", "n_rated", "rating_sum")]).persist()
+        passed = F.coalesce(F.unix_micros("window_start") + 3_600_000_000 <= F.lit(mark.latest) - delay_seconds * 1_000_000, F.lit(False))
+        done.write_batch(hours.filter(passed), batch_id)
+        still_open.write_batch(hours.filter(~passed), batch_id)
+        if not path_exists(spark, mark_file.format(batch_id)):
+            write_text_file(spark, mark_file.format(batch_id), json.dumps(asdict(mark)))
+        hours.unpersist()
+        judged.unpersist()
+
+    run_to_end(landed_stream(spark, tables_dir, max_files_per_trigger), sink, f"{base}/checkpoint", "append")
+    last = max((batch for batch, _ in still_open.committed()), default=-1)
+    return (done.read(f"batch long, {hour}").drop("batch"), still_open.batch(last, hour),
+            late.read(f"batch long, {judged_columns}").drop("batch"))
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = with_watermark_lateness(distinct_feed_events(read_table(spark, tables_dir, "rating_feed")))
-    return events.filter("late").select("event_id", "event_time", "arrival_time", "lateness_seconds")
+    """The side table of events that came too late to count."""
+    return watermarked_hours(spark, tables_dir)[2].select("event_id", "event_time", "arrival_time", "lateness_seconds")
 
 
 def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events per UTC hour of event time, late events left out (they go to ``stream_late_events``)."""
-    events = with_watermark_lateness(distinct_feed_events(read_table(spark, tables_dir, "rating_feed")))
-    on_time = events.filter(~F.col("late"))
-    hourly = on_time.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating"))
-    return hourly.select(F.col("w.start").alias("window_start"), "n_events", "n_rated", "mean_rating")
+    """Events per UTC hour of event time without the late ones; hours still open at the feed's end are included."""
+    finished, still_open, _ = watermarked_hours(spark, tables_dir)
+    return finished.unionByName(still_open).select(
+        "window_start", "n_events", "n_rated", F.when(F.col("n_rated") > 0, F.col("rating_sum") / F.col("n_rated")).alias("mean_rating"))
 
 
 def feed_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,68 +486,3 @@ valid AS (SELECT * FROM ratings WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3
 mu AS (SELECT AVG(rating) AS mu FROM valid),
 both_ AS (SELECT movie_id, rating FROM valid UNION ALL SELECT movie_id, rating FROM first WHERE rating IS NOT NULL)
 SELECT movie_id, COUNT(*) AS n, AVG(rating - mu) AS effect FROM both_, mu GROUP BY movie_id"""
-
-
-def hourly_counts_live(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
-                       delay_seconds: int = WATERMARK_DELAY_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """The hourly counts as a live stream: Spark's watermark, append mode, late events on the side.
-
-    Over the landed feed, ``withWatermark`` on event time and a tumbling
-    one-hour window emit each hour once the watermark passes its end; state
-    for older hours is dropped.  Spark's watermark advances per micro-batch
-    (greatest event time of earlier batches minus the delay), so it is
-    coarser than the per-event rule of ``stream_hourly_rating_counts``.  A
-    row is dropped as late when its hour ends at or before the watermark of
-    the previous micro-batch (Spark keeps that lag so chained stateful
-    operators see the same rows).  A second stream over the same files
-    writes, per batch, the rows that rule drops to a side table.
-    Returns (emitted windows, late events); hours the watermark has not yet
-    passed stay in the state store until more of the feed arrives.
-    """
-    base = _job(spark, tables_dir, "hourly-live")
-    out = land_feed(spark, tables_dir, max_files_per_trigger)
-    source = (spark.readStream.schema(LANDED_SCHEMA)
-              .option("maxFilesPerTrigger", str(max_files_per_trigger or 1000)).parquet(f"{out}/{_BATCH_PREFIX}*"))
-    windows = (source.withWatermark("event_time", f"{delay_seconds} seconds")
-               .groupBy(F.window("event_time", "1 hour").alias("w"))
-               .agg(F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
-                    F.avg("rating").alias("mean_rating"))
-               .select(F.col("w.start").alias("window_start"), "n_events", "n_rated", "mean_rating"))
-    win_out = f"{base}/windows"
-    (windows.writeStream.format("parquet").outputMode("append")
-     .option("checkpointLocation", f"{base}/windows_checkpoint")
-     .trigger(availableNow=True).start(win_out).awaitTermination())
-
-    late_table = ChangelogTable(spark, f"{base}/late")
-    marks = f"{base}/late_marks"
-
-    hour = 3600 * 1_000_000
-
-    def seen_upto(i: int) -> int | None:
-        """Greatest event time of batches 0..i: each batch's mark carries the running maximum."""
-        path = f"{marks}/{i:020d}"
-        if i < 0 or not path_exists(spark, path):
-            return None
-        text = read_text_file(spark, path)
-        return int(text) if text else None
-
-    def side(batch: DataFrame, batch_id: int) -> None:
-        # Spark judges late rows against the previous batch's watermark: the greatest event time
-        # of the batches before that one, minus the delay
-        seen = seen_upto(batch_id - 2)
-        if seen is not None:
-            mark = seen - delay_seconds * 1_000_000
-            # Spark drops a row from a windowed aggregation when its window's end is at or behind the watermark
-            window_end = (F.floor(F.unix_micros("event_time") / hour) + 1) * hour
-            late_table.write_batch(batch.filter(window_end <= mark)
-                                   .select("event_id", "event_time", "arrival_time"), batch_id)
-        top = batch.agg(F.max(F.unix_micros("event_time"))).first()[0]
-        if not path_exists(spark, f"{marks}/{batch_id:020d}"):
-            known = [x for x in (top, seen_upto(batch_id - 1)) if x is not None]
-            write_text_file(spark, f"{marks}/{batch_id:020d}", str(max(known)) if known else "")
-
-    run_to_end(source, side, f"{base}/late_checkpoint", output_mode="append")
-    emitted = spark.read.schema("window_start timestamp, n_events long, n_rated long, mean_rating double") \
-        .parquet(win_out)
-    late = late_table.read("batch long, event_id long, event_time timestamp, arrival_time timestamp").drop("batch")
-    return emitted, late

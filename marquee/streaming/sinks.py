@@ -59,6 +59,13 @@ class ChangelogTable:
         rows = rows.withColumn("batch", F.col("batch").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
         return rows.join(F.broadcast(keep), ["batch", "attempt"]).drop("attempt")
 
+    def batch(self, batch_id: int, schema: str) -> DataFrame:
+        """The rows of one batch; none if it is not committed."""
+        if batch_id < 0 or not path_exists(self.spark, self._marker(batch_id)):
+            return self.spark.createDataFrame([], schema)
+        attempt = read_text_file(self.spark, self._marker(batch_id)).strip()
+        return self.spark.read.schema(schema).parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
+
     def latest(self, keys: list[str], schema: str | None = None) -> DataFrame:
         """Per key, the row of the latest committed batch (each batch holds a key once)."""
         rows = self.read(schema)

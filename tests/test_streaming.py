@@ -68,34 +68,57 @@ def test_landing_over_many_batches(spark):
     assert again.count() == got.count()
 
 
-def test_live_hourly_counts_respect_the_watermark(spark):
-    """The live stream over three arrival-ordered files: emitted hours never exceed the full counts."""
-    import time
+def test_watermark_holds_across_batches(spark):
+    """The feed in arrival order, a file added before each run and one with two more: the rows of a single batch."""
+    import tempfile
     import duckdb
-    tables_dir = os.path.join(DATA_ROOT, "sf0.01")
-    work = __import__("tempfile").mkdtemp(prefix="marquee-live-")
+    from tests.helpers import assert_same_bag
+    feed = f"{DATA_ROOT}/sf0.01/rating_feed.parquet"
+    work = tempfile.mkdtemp(prefix="marquee-hours-")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    feed = f"{tables_dir}/rating_feed.parquet"
-    n = con.sql(f"SELECT COUNT(*) FROM '{feed}'").fetchall()[0][0]
-    cuts = [0, n // 3, 2 * n // 3, n]
-    for i in range(3):
+    con.execute(f"CREATE TABLE rating_feed AS SELECT * FROM '{feed}'")
+    n = con.sql("SELECT COUNT(*) FROM rating_feed").fetchall()[0][0]
+    finished = []
+    for i in range(5):
         con.execute(f"""COPY (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (ORDER BY arrival_time, event_id)
-                        AS rn FROM '{feed}') WHERE rn > {cuts[i]} AND rn <= {cuts[i + 1]} ORDER BY rn)
+                        AS rn FROM rating_feed) WHERE rn > {i * n // 5} AND rn <= {(i + 1) * n // 5} ORDER BY rn)
                         TO '{work}/rating_feed_{i}.parquet' (FORMAT parquet)""")
-        t = time.time() - 100 + i
-        os.utime(f"{work}/rating_feed_{i}.parquet", (t, t))
-    emitted, late = fd.hourly_counts_live(spark, work, max_files_per_trigger=1)
-    landed = fd.landed_table(spark, work, max_files_per_trigger=1).count()
-    rows = emitted.collect()
-    assert rows, "no hour was emitted"
-    exact_all = {r[0]: r[1] for r in con.sql(
-        f"SELECT strftime(time_bucket(INTERVAL 1 HOUR, event_time), '%Y-%m-%d %H'), COUNT(DISTINCT event_id) "
-        f"FROM '{feed}' GROUP BY 1").fetchall()}
-    for r in rows:
-        assert r["n_events"] <= exact_all[r["window_start"].strftime("%Y-%m-%d %H")]
-    assert sum(r["n_events"] for r in rows) + late.count() <= landed
-    assert late.select("event_id").distinct().count() == late.count()
+        if i != 3:
+            done, still_open, late = fd.watermarked_hours(spark, work, max_files_per_trigger=1)
+            finished.append(done.count())
+            assert still_open.count() < 10
+    assert finished == sorted(finished) and finished[0] > 0
+    expect = lambda sql: con.sql(sql).fetchall()
+    assert_same_bag([tuple(r) for r in fd.stream_hourly_rating_counts(spark, work).collect()], expect(fd.STREAM_HOURLY_RATING_COUNTS_SQL))
+    assert_same_bag([tuple(r) for r in fd.stream_late_events(spark, work).collect()], expect(fd.STREAM_LATE_EVENTS_SQL))
+
+
+def test_a_busy_arrival_time_is_split_and_judged_alike(spark):
+    import datetime as dt
+    start = dt.datetime(2009, 1, 5)
+    at = lambda hours: start + dt.timedelta(hours=hours)
+    rows = [(1, at(10), at(10)), (2, at(9), at(10)), (3, at(7.5), at(10)), (4, at(7.5), at(11)), (5, at(8), at(11)), (6, at(11), at(11))]
+    events = spark.createDataFrame(rows, "event_id long, event_time timestamp, arrival_time timestamp")
+    for run in (1, 2, 4096):
+        assert [r.event_id for r in fd.with_watermark_lateness(events, run=run).filter("late").collect()] == [4]
+    # the same events in two batches that share an arrival time
+    mark = fd._next_mark(events.filter("event_id <= 4"), fd.Mark())
+    rest = {r.event_id: r.late for r in fd.with_watermark_lateness(events.filter("event_id > 4"), mark).collect()}
+    assert rest == {5: False, 6: False}
+
+
+def test_a_rewritten_feed_file_is_read_again(spark):
+    import tempfile
+    import duckdb
+    feed = f"{DATA_ROOT}/odd/rating_feed.parquet"
+    work = tempfile.mkdtemp(prefix="marquee-rewritten-")
+    counts = []
+    for share in (2, 1, 1):
+        duckdb.sql(f"COPY (SELECT * FROM '{feed}' WHERE event_id % {share} = 0) TO '{work}/rating_feed.parquet' (FORMAT parquet)")
+        events = duckdb.sql(f"SELECT COUNT(DISTINCT event_id) FROM '{work}/rating_feed.parquet'").fetchall()[0][0]
+        counts.append((fd.stream_ingest_feed(spark, work).count(), events))
+    assert all(got == events for got, events in counts) and counts[0] < counts[1]
 
 
 def test_files_that_come_late_and_out_of_order_land_whole(spark):
