@@ -65,37 +65,49 @@ def fingerprint(text: bytes) -> str:
     return base64.b64encode(found.tobytes()).decode()
 
 
-def likeness(a: str, b: str) -> float:
-    """Bytes in common chunks over the bytes of the longer text: 1 for equal texts, two empty ones included."""
+def _common(a: str, b: str) -> tuple[int, int, int]:
+    """Bytes in common chunks, and the bytes of each text."""
     x, y = (np.frombuffer(base64.b64decode(s), _ENTRY) for s in (a, b))
-    if not len(x) or not len(y):
-        return float(len(x) == len(y))
     _, i, j = np.intersect1d(x["digest"], y["digest"], True, True)
-    most = max(x["bytes"].sum(dtype=np.int64), y["bytes"].sum(dtype=np.int64))
-    return float(np.minimum(x["bytes"][i], y["bytes"][j]).sum(dtype=np.int64) / most)
+    return tuple(int(v.sum(dtype=np.int64)) for v in (np.minimum(x["bytes"][i], y["bytes"][j]), x["bytes"], y["bytes"]))
+
+
+def likeness(a: str, b: str) -> float:
+    """Bytes in common chunks over the bytes of the longer text: 1 for equal texts, two empty ones included."""
+    common, x, y = _common(a, b)
+    return common / max(x, y) if x and y else float(x == y)
+
+
+def containment(a: str, b: str) -> float:
+    """Bytes in common chunks over the bytes of the shorter text: near 1 where it stands whole in the other one."""
+    common, x, y = _common(a, b)
+    return common / min(x, y) if x and y else float(x == y)
 
 
-def with_fingerprints(docs: DataFrame, prints: dict[str, str], near: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+def with_fingerprints(docs: DataFrame, prints: dict[str, str], near: dict[str, tuple[str, str]] | None = None,
+                      contained: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """``docs`` with each text column of ``prints`` replaced by its fingerprint, under the given name.
 
-    ``near`` names columns with the likeness of two of the fingerprints.  Null texts count as empty.
-    All other columns stay as they are; a row needs nothing but itself.
+    ``near`` and ``contained`` name columns with the likeness and the containment of two of the
+    fingerprints.  Null texts count as empty.  A column named as a new one is replaced, all others stay
+    as they are; a row needs nothing but itself.
     """
-    kept = [f for f in docs.schema if f.name not in prints]
-    near = near or {}
+    measures = {name: (likeness, *two) for name, two in (near or {}).items()} | {
+        name: (containment, *two) for name, two in (contained or {}).items()}
+    kept = [f for f in docs.schema if f.name not in {*prints, *prints.values(), *measures}]
 
     def rows(batches):
         for batch in slices(batches):
             made = {new: [fingerprint(t or b"") for t in batch.column(old).cast(pa.binary()).to_pylist()]
                     for old, new in prints.items()}
-            alike = [pa.array([likeness(*two) for two in zip(made[a], made[b])], pa.float64()) for a, b in near.values()]
+            alike = [pa.array([measure(*two) for two in zip(made[a], made[b])], pa.float64()) for measure, a, b in measures.values()]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept),
                                               *(pa.array(v, pa.string()) for v in made.values()), *alike],
-                                             [*(f.name for f in kept), *made, *near])
+                                             [*(f.name for f in kept), *made, *measures])
 
     schema = docs.select([f.name for f in kept]).schema
     for name in prints.values():
         schema = schema.add(name, "string")
-    for name in near:
+    for name in measures:
         schema = schema.add(name, "double")
     return docs.mapInArrow(rows, schema)

@@ -24,6 +24,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Splits a text as the byte-level vocabulary expects: contractions, letters, digits, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 2
+SPECIAL = "<|endoftext|>"
 #: Words that a task remembers; the first ones it meets hold all common ones.
 _KNOWN_WORDS = 400_000
 _WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
@@ -35,7 +36,7 @@ def encoder(folder: str, token_bytes: int = 4):
     """A function from a text to its token ids as little-endian unsigned integers of 4 or 2 bytes.
 
     No token crosses from one blank-led word to the next, so that words are encoded once and then
-    looked up.  Strings such as ``<|endoftext|>`` are ordinary text.
+    looked up.  The string ``<|endoftext|>`` inside a text is that special token.
     """
     import base64
 
@@ -43,9 +44,9 @@ def encoder(folder: str, token_bytes: int = 4):
 
     with open(os.path.join(folder, VOCABULARY), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
     kind = {2: "H", 4: "I"}[token_bytes]
-    pack = lambda text: struct.pack(f"<{len(ids := encoding.encode_ordinary(text))}{kind}", *ids)
+    pack = lambda text: struct.pack(f"<{len(ids := encoding.encode(text, allowed_special='all'))}{kind}", *ids)
 
     class Known(dict):
         def __missing__(self, word):
@@ -55,7 +56,7 @@ def encoder(folder: str, token_bytes: int = 4):
             return ids
 
     known = Known()
-    return lambda text: pack(text) if _UNSURE.search(text) else b"".join([known[w] for w in _WORDS.findall(text)])
+    return lambda text: pack(text) if _UNSURE.search(text) or SPECIAL in text else b"".join([known[w] for w in _WORDS.findall(text)])
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, token_bytes: int = 4,
@@ -148,8 +149,9 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; ``length`` (1 to ``capacity``) is the only column it needs.
 
     The pieces of a sequence leave no gap between them.  The input is read twice: hand in a written
-    table.  An empty table stays empty.
+    table.  An empty table stays empty; columns named as the two new ones are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     rows_per_group = 200_000
     groups = max(1, pieces.count() // rows_per_group)
     numbered = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
@@ -160,13 +162,13 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     steps = pieces.sparkSession.range(1).select(F.explode(F.from_json(
         F.lit(json.dumps(plan(counts, capacity))),
         "array<struct<length: long, first: long, last: long, each: long, sequence: long, used: long>>")).alias("s"))
-    steps = steps.select("s.*").withColumnRenamed("length", "_length")
+    steps = steps.select(*[F.col(f"s.{name}").alias(f"_{name}") for name in ("length", "first", "last", "each", "sequence", "used")])
     rank = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*pieces.columns)) - 1 + F.col("_before")
     ranked = numbered.join(offsets, ["length", "_group"]).withColumn("_rank", rank)
-    place = F.col("_rank") - F.col("first")
-    return (ranked.join(F.broadcast(steps), F.expr("length = _length AND _rank >= first AND _rank < last"))
-            .withColumn("sequence_id", F.expr("sequence + (_rank - first) DIV each"))
-            .withColumn("offset", F.col("used") + place % F.col("each") * F.col("length"))
+    place = F.col("_rank") - F.col("_first")
+    return (ranked.join(F.broadcast(steps), F.expr("length = _length AND _rank >= _first AND _rank < _last"))
+            .withColumn("sequence_id", F.expr("_sequence + (_rank - _first) DIV _each"))
+            .withColumn("offset", F.col("_used") + place % F.col("_each") * F.col("length"))
             .select(*pieces.columns, "sequence_id", "offset"))
 
 

@@ -41,7 +41,8 @@ def _hashed(docs: DataFrame) -> DataFrame:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log of a bucket's share in the texts of the ``trusted`` ids over its share in all texts.
 
-    Half a count is added to each bucket.  The result has one number per bucket.
+    Half a count is added to each bucket.  The result has one number per bucket; without any trusted text
+    all are 0, so that no document is dropped for its score.
     """
     marked = texts(docs).join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
     # explode() would add a filter that works out the n-grams a second time
@@ -49,6 +50,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("good")))
     found = {r["bucket"]: (r["n"], r["good"]) for r in counts.collect()}
     raw, good = (sum(n[k] for n in found.values()) + BUCKETS / 2 for k in (0, 1))
+    if good == BUCKETS / 2:
+        return [0.0] * BUCKETS
     each = (found.get(b, (0, 0)) for b in range(BUCKETS))
     return [log((g + 0.5) / good) - log((n + 0.5) / raw) for n, g in each]
 

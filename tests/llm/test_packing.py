@@ -12,13 +12,12 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 def _expected_ids(texts):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_ids_equal_those_of_the_tokenizer():
     texts = ["", " ", "a  b   c", "it's  they'll\n\n  x\t\ty \n", " a  b", "naïve élève 12 3.5!!", "a\x1cb \x85 c",
-             "end<|endoftext|>of", "日本語 текст\r\n", " lead", "trail ", "　  x", "'s 's ''s"]
+             "end<|endoftext|>of", "a  <|endoftext|> b <|endoftext|>", "日本語 текст\r\n", " lead", "trail ", "　  x", "'s 's ''s"]
     rng = random.Random(3)
     texts += ["".join(rng.choices("ab 's\n\t.,1é ​", k=60)) for _ in range(300)]
     encode = encoder(FOLDER)
@@ -71,3 +70,11 @@ def test_pieces_fill_sequences_without_gaps_and_restore_every_text(spark):
     sequences = packed_sequences(docs, FOLDER, 64).collect()
     assert sum(s.length for s in sequences) == sum(len(s.ids) // 2 for s in sequences) == sum(len(k[1]) * n for k, n in expected.items())
     assert packed_sequences(docs.limit(0), FOLDER).count() == 0
+
+
+def test_pack_takes_any_other_columns(spark):
+    names = ["used", "first", "last", "each", "sequence", "offset"]
+    rows = [(n % 50 + 1, *range(n, n + len(names))) for n in range(300)]
+    pieces = spark.createDataFrame(rows, ", ".join(["length long", *(f"{n} long" for n in names)]))
+    got = pack(pieces, 64)
+    assert got.columns == ["length", *names[:-1], "sequence_id", "offset"] and got.count() == 300

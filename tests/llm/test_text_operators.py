@@ -28,6 +28,26 @@ def test_fingerprints_measure_shared_bytes():
     assert fingerprints.fingerprint(b"ab" * 5000)
 
 
+def test_fingerprints_measure_containment_and_replace_columns(spark):
+    words = partial(prose, rng=random.Random(9))
+    short = words(300)
+    rows = [(1, short, words(4000) + " " + short, "old"), (2, None, "", "old"), (3, short, None, "old")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, other string, fingerprint string")
+    measured = {"near": {"near": ("fingerprint", "b")}, "contained": {"within": ("fingerprint", "b")}}
+    got = fingerprints.with_fingerprints(docs, {"text": "fingerprint", "other": "b"}, **measured)
+    assert got.columns == ["doc_id", "fingerprint", "b", "near", "within"]
+    one, two, three = sorted(got.collect())
+    assert one.near < 0.2 and one.within > 0.8 and (two.near, two.within, three.within) == (1, 1, 0)
+    assert fingerprints.with_fingerprints(docs.limit(0), {"text": "fingerprint"}).count() == 0
+
+
+def test_without_trusted_texts_no_document_goes_for_its_score(spark):
+    words = partial(prose, rng=random.Random(10))
+    docs = spark.createDataFrame([(i, words(40)) for i in range(5)], "doc_id long, text string")
+    ratios = quality_rules.log_ratios(docs, docs.select("doc_id").limit(0))
+    assert all(r.kept != r.base_failed for r in quality_rules.quality_verdicts(docs, ratios).collect())
+
+
 def test_repeated_lines_go_but_first_occurrences_stay(spark):
     a, b, c, d, e = "one two", "three", "four five", "six", "seven"
     rows = [(1, "\n".join([a, b, c, d]), "x"), (2, "\n".join([e, a, b, c, d, e]), "y"), (3, "\n".join([a, b]), None),
