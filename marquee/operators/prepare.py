@@ -43,19 +43,23 @@ def with_release_year(df: DataFrame, title: str = "title") -> DataFrame:
     return df.withColumns({"release_year": release_year(title), title: clean_title(title)})
 
 
-def prepare_ratings(ratings: DataFrame, movies: DataFrame | None) -> DataFrame:
+def prepare_ratings(ratings: DataFrame, movies: DataFrame | None, keep: tuple[str, ...] = (),
+                    variety_of: DataFrame | None = None) -> DataFrame:
     """The prepared rows: valid ratings with movie attributes and rating variety.
 
     Keeps rows whose rating is one of the ten star values (repeats stay),
     joins the catalogue, derives release year and cleaned title, and puts
     each user's number of distinct rating values on every row.  Without
-    ``movies`` the movie columns are left out, and so is their join.
+    ``movies`` the movie columns are left out, and so is their join.  Columns of
+    ``ratings`` named in ``keep`` stay.  ``variety_of`` holds the same ratings
+    where ``ratings`` is costly to read twice.
     """
     valid = ratings.filter(is_valid_rating("rating"))
-    variety = user_rating_variety(valid).select("user_id", "rating_variety")
+    counted = valid if variety_of is None else variety_of.filter(is_valid_rating("rating"))
+    variety = user_rating_variety(counted).select("user_id", "rating_variety")
     if movies is None:
-        return valid.join(variety, "user_id", "left").select("user_id", "movie_id", "rating", "ts", "rating_variety")
+        return valid.join(variety, "user_id", "left").select("user_id", "movie_id", "rating", "ts", "rating_variety", *keep)
     # title parsing runs once per movie, before the catalogue meets the ratings
     catalogue = with_release_year(movies.select("movie_id", "title", "genres"))
     enriched = valid.join(catalogue, "movie_id", "left")
-    return enriched.join(variety, "user_id", "left").select(*PREPARED_COLUMNS)
+    return enriched.join(variety, "user_id", "left").select(*PREPARED_COLUMNS, *keep)

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import is_valid_rating
 from marquee.operators import effects as fx
 from marquee.operators.prepare import prepare_ratings
 from marquee.operators.split import number_copies, quartile_breaks, repair_cold_start, stratified_holdout
@@ -34,10 +35,10 @@ COPY = "copy"               # tells identical rows apart in both hold-outs
 class RatingModelRun:
     """Lazily built, written stages of one model run over one rating history."""
 
-    def __init__(self, spark: SparkSession, store: StageStore, build_prepared: Callable[[], DataFrame]):
+    def __init__(self, spark: SparkSession, store: StageStore, read: Callable[[], tuple[DataFrame, DataFrame]]):
         self.spark = spark
         self.store = store
-        self._build_prepared = build_prepared
+        self._read = read  # the rating history and the catalogue
         self._sweeps: dict[str, fx.FittedEffects] = {}
 
     @classmethod
@@ -45,8 +46,7 @@ class RatingModelRun:
         store = StageStore(spark, "rating-model",
                            [table_path(tables_dir, "ratings"), table_path(tables_dir, "movies")],
                            {"outer": OUTER_SALT, "inner": INNER_SALT, "fraction": HOLDOUT_FRACTION})
-        return cls(spark, store, lambda: prepare_ratings(read_table(spark, tables_dir, "ratings"),
-                                                         read_table(spark, tables_dir, "movies")))
+        return cls(spark, store, lambda: (read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "movies")))
 
     def _stage(self, prefix: str) -> fx.Materialize:
         return lambda name, build: self.store.parquet(f"{prefix}/{name}", build)
@@ -54,8 +54,15 @@ class RatingModelRun:
     # -- rows and splits -------------------------------------------------
     @cached_property
     def _numbered(self) -> DataFrame:
-        """The prepared rows with the number of each copy, which both hold-outs draw by."""
-        return self.store.parquet("prepared", lambda: number_copies(self._build_prepared(), COPY))
+        """The prepared rows with the number of each copy, which both hold-outs draw by.
+
+        Copies are numbered on the four columns of the history, before titles and genres are joined.
+        """
+        def build():
+            ratings, movies = self._read()
+            copies = number_copies(ratings.filter(is_valid_rating("rating")).select(*ROW_KEY), COPY)
+            return prepare_ratings(copies, movies, keep=(COPY,), variety_of=ratings)
+        return self.store.parquet("prepared", build)
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -197,6 +204,6 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> RatingModelRun:
         cols = ["user_id", "movie_id", "rating", "ts"]
         lines = parsed_rating_lines(spark, tables_dir).filter(F.col("status") == "accepted").select(*cols)
         history = read_table(spark, tables_dir, "ratings").select(*cols)
-        return prepare_ratings(history.unionByName(lines), merged_catalogue(spark, tables_dir))
+        return history.unionByName(lines), merged_catalogue(spark, tables_dir)
 
     return RatingModelRun(spark, store, build)
