@@ -27,7 +27,7 @@ VOCABULARY = "word_bpe_49k.json"
 FREQUENT, _SHORT = 250_000, 40
 _SIGNS = ".,;:!?)"
 #: Distinct words that a task remembers or counts at a time.
-_WORDS = 300_000
+_WORDS = 200_000
 
 
 class _PreTokens(dict):
