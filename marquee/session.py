@@ -32,7 +32,8 @@ def build_session(app_name: str = "marquee", master: str | None = None,
 
     Adaptive execution re-plans joins at run time (small effect tables become
     broadcasts once their real size is known, skewed partitions of popular
-    movies are split) and coalesces small shuffle partitions.
+    movies are split) and coalesces small shuffle partitions.  Streams keep their
+    state in RocksDB and save only what a batch changed.
     ``checkpoint_dir`` (``spark.checkpoint.dir``) is where multi-step jobs
     write their stages; it is fixed when the session starts.
     """
@@ -45,6 +46,9 @@ def build_session(app_name: str = "marquee", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:

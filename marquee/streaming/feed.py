@@ -1,9 +1,9 @@
 """Structured Streaming jobs over the live rating feed.
 
 The feed is read as a file stream with a declared schema and landed once
-per event (its earliest delivery) by a landing stream that joins each batch
-with the events landed before; the other streams read the landed table as
-their source.  Their state lives in Spark's state store.
+per event (its earliest delivery) by a landing stream that keeps the known
+event ids in Spark's state store, so that a batch costs the same however many
+came before; the other streams read the landed table as their source.
 Stateful aggregations run in update mode and land their changed keys in a
 ``ChangelogTable``; the streaming checkpoint and the sink live under the
 job's stage folder, so a stopped job restarts where it stopped, without
@@ -69,7 +69,7 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
 
 
 #: Raise when a change makes the jobs' kept state or tables unreadable; they then start anew.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _feed_files(spark: SparkSession, tables_dir: str) -> dict[str, list[int]]:
@@ -127,33 +127,42 @@ def _landed_batches(spark: SparkSession, out: str) -> list[str]:
     return sorted(n for n in names if n.startswith(_BATCH_PREFIX) and n[1:].isdigit())
 
 
+def _first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each event's earliest delivery so far, kept by event id in the state store.
+
+    ``_first`` and ``_last`` are the times of the first and the last micro-batch that held the event, and
+    ``e._batch`` is that of its earliest delivery.  Spark logs a micro-batch's time, so a replay has the same.
+    """
+    return feed.withColumn("_batch", F.current_timestamp()).groupBy("event_id").agg(
+        F.min_by(F.struct(*FEED_COLUMNS[1:], "_batch"), "arrival_time").alias("e"),
+        F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+
+
 def _landing_sink(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink that appends each event exactly once, whatever order files come in.
+    """``foreachBatch`` sink of ``_first_deliveries`` that appends each event exactly once, whatever order files come in.
 
-    An event is new when its id has not landed.  A delivery that turns up late but arrived earlier
-    than the landed one goes to the ``earlier`` folder, which ``landed_table`` takes into account;
-    its content is the same.  A batch is written to a hidden folder and committed by renaming it to
-    its batch name: readers see whole batches only, and a replayed batch that is already committed
-    is skipped.
+    An event is new when no earlier micro-batch held it, which its state tells without a look at the landed
+    rows.  A delivery that turns up late but arrived earlier than the landed one goes to the ``earlier``
+    folder, which ``landed_table`` takes into account; its content is the same.  A batch is written to a
+    hidden folder and committed by renaming it to its batch name: readers see whole batches only, and a
+    replayed batch that is already committed is skipped.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
         name = f"{_BATCH_PREFIX}{batch_id:012d}"
         if path_exists(spark, f"{out}/{name}"):
             return
-        rows = batch.groupBy("event_id").agg(F.min_by(F.struct(*FEED_COLUMNS[1:]), "arrival_time").alias("e")).select("event_id", "e.*")
-        if _landed_batches(spark, out):
-            landed = _landed_rows(spark, out).select("event_id", F.col("arrival_time").alias("_landed"))
-            rows = rows.join(landed, "event_id", "left").persist()
-            rows.where("arrival_time < _landed").drop("_landed").write.parquet(f"{out}/earlier/{name}-{uuid.uuid4().hex[:12]}")
-            new = rows.where("_landed IS NULL").drop("_landed")
-        else:
-            new = rows
         tmp = f"{out}/_attempt-{batch_id}-{uuid.uuid4().hex[:12]}"
-        new.write.mode("errorifexists").parquet(tmp)
-        rows.unpersist()
-        fs, jtmp = _hadoop_fs(spark, tmp)
-        if not fs.rename(jtmp, spark._jvm.org.apache.hadoop.fs.Path(f"{out}/{name}")) \
-                and not path_exists(spark, f"{out}/{name}"):
+        kind = F.when(F.col("_first") == F.col("_last"), "new").when(F.col("e._batch") == F.col("_last"), "earlier")
+        (batch.withColumn("_kind", kind).where("_kind IS NOT NULL").select("event_id", "e.*", "_kind").drop("_batch")
+         .write.partitionBy("_kind").parquet(tmp))
+        fs, _ = _hadoop_fs(spark, out)
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        if path_exists(spark, f"{tmp}/_kind=earlier"):
+            fs.mkdirs(path(f"{out}/earlier"))
+            if not fs.rename(path(f"{tmp}/_kind=earlier"), path(f"{out}/earlier/{name}-{uuid.uuid4().hex[:12]}")):
+                raise OSError(f"could not keep the earlier deliveries of batch {name}")
+        fs.mkdirs(path(f"{tmp}/_kind=new"))  # a batch without new events is committed too
+        if not fs.rename(path(f"{tmp}/_kind=new"), path(f"{out}/{name}")) and not path_exists(spark, f"{out}/{name}"):
             raise OSError(f"could not commit landed batch {name}")
     return land
 
@@ -163,7 +172,7 @@ def _landed_rows(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/{_BATCH_PREFIX}*")
     if not path_exists(spark, f"{out}/earlier"):
         return rows
-    earlier = (spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/earlier/*")
+    earlier = (spark.read.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{out}/earlier")
                .groupBy("event_id").agg(F.min("arrival_time").alias("_earlier")))
     return rows.join(earlier, "event_id", "left").withColumn(
         "arrival_time", F.least("arrival_time", "_earlier")).drop("_earlier")
@@ -176,8 +185,8 @@ def land_feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int |
     landed table's folder; other streams read its committed batch folders.
     """
     base = _job(spark, tables_dir, "feed-landing")
-    run_to_end(feed_stream(spark, tables_dir, max_files_per_trigger), _landing_sink(spark, f"{base}/landed"),
-               f"{base}/landed_checkpoint", "append")
+    run_to_end(_first_deliveries(feed_stream(spark, tables_dir, max_files_per_trigger)),
+               _landing_sink(spark, f"{base}/landed"), f"{base}/landed_checkpoint")
     return f"{base}/landed"
 
 
@@ -196,10 +205,10 @@ def landed_table(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
 
 def _changelog_job(spark: SparkSession, tables_dir: str, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
     base = _job(spark, tables_dir, name)
-    table = ChangelogTable(spark, f"{base}/changelog")
+    table = ChangelogTable(spark, f"{base}/changelog", keys)
     # resumes from the checkpoint: only data that arrived since the last run is processed
     run_to_end(stream, table.write_batch, f"{base}/checkpoint")
-    return table.latest(keys)
+    return table.latest()
 
 
 def _rated_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,6 +145,42 @@ def test_files_that_come_late_and_out_of_order_land_whole(spark):
     assert_same_bag([tuple(r) for r in got.collect()], expected.fetchall())
 
 
+def test_changelog_reads_one_snapshot_and_the_batches_since(spark, tmp_path):
+    from marquee.streaming.sinks import ChangelogTable
+    table = ChangelogTable(spark, f"{tmp_path}/table", ["k"], compact_every=3)
+    expected = {}
+    for batch in range(8):
+        changed = {k: batch for k in range(10) if k % (batch + 1) == 0}
+        expected |= changed
+        rows = spark.createDataFrame(list(changed.items()), "k long, v long")
+        table.write_batch(rows, batch)
+        table.write_batch(rows.withColumn("v", rows.v - 100), batch)  # a replay changes nothing
+        assert {r.k: r.v for r in table.latest().collect()} == expected
+    held, folder = table.snapshot()
+    assert held == 5 and [b for b, _ in table.committed(held)] == [6, 7]
+    files = table.latest().inputFiles()
+    assert files and all(folder in f or "batch=6" in f or "batch=7" in f for f in files)
+
+
+def test_redelivered_events_land_once_over_several_runs(spark):
+    """A redelivered event lands once, and its earliest delivery counts."""
+    import datetime as dt
+    import tempfile
+    import duckdb
+    work = tempfile.mkdtemp(prefix="marquee-redelivered-")
+    at = lambda hour: dt.datetime(2009, 1, 5, hour)
+    batches = [[(1, at(5)), (2, at(6))], [(1, at(4)), (2, at(7)), (3, at(7))], [(1, at(8)), (3, at(3)), (4, at(9))]]
+    for i, rows in enumerate(batches):
+        values = ", ".join(f"({e}, 1, 1, 3.0::DOUBLE, TIMESTAMP '2009-01-05', TIMESTAMP '{a}')" for e, a in rows)
+        duckdb.sql(f"""COPY (SELECT e::BIGINT AS event_id, u::BIGINT AS user_id, m::BIGINT AS movie_id, r AS rating, t AS event_time,
+                       a AS arrival_time FROM (VALUES {values}) v(e, u, m, r, t, a)) TO '{work}/rating_feed_{i}.parquet' (FORMAT parquet)""")
+        landed = fd.land_feed(spark, work)
+        new = spark.read.parquet(f"{landed}/{fd._landed_batches(spark, landed)[-1]}")
+        assert sorted(r.event_id for r in new.collect()) == [[1, 2], [3], [4]][i]
+    got = fd.landed_table(spark, work).selectExpr("event_id", "hour(arrival_time) AS h").collect()
+    assert sorted((r.event_id, r.h) for r in got) == [(1, 4), (2, 6), (3, 3), (4, 9)]
+
+
 def test_zipped_packages_with_different_code_have_different_stages(tmp_path):
     import subprocess
     import sys
