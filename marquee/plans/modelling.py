@@ -275,22 +275,43 @@ def per_effect_lambda_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     swept over the 101-value grid while the others keep their current
     values; the effect keeps its best value (lowest test RMSE, smallest
     index on a tie) before the next one is swept.  One row per effect with
-    its chosen lambda and the test RMSE after tuning it.
+    its chosen lambda and the test RMSE after tuning it.  ``validation_rmse``,
+    the same in every row, is the error on validation of the model with all
+    chosen values, refitted on train and test together.
+
+    The effects before the swept one no longer change, so they are fitted at
+    one value and taken off the ratings first; only what follows is fitted
+    for the whole grid.
     """
     from marquee.plans.model_run import SWEEP_SIZE
     run = _run(spark, tables_dir)
     grid = fx.lambda_grid(SWEEP_SIZE)
     chosen = [run.best_lambda] * len(fx.DEFAULT_EFFECTS)
+
+    def specs(swept: int | None = None) -> list[fx.EffectSpec]:
+        out = fx.regularized_specs()
+        for i, spec in enumerate(out):
+            spec.fixed_lambda = None if i == swept else chosen[i]
+        return out
+
+    left = fx.FittedEffects(run.train_mu, [0.0], [])
     rows = None
     for j, (name, _key) in enumerate(fx.DEFAULT_EFFECTS):
-        specs = fx.regularized_specs()
-        for i, spec in enumerate(specs):
-            spec.fixed_lambda = None if i == j else chosen[i]
-        tag = "_".join(f"{x:.1f}" for x in chosen)
-        fitted = fx.fit_effects(run.train, specs, grid, run._stage(f"per_effect/{j}-{tag}"))
-        curve = run.store.parquet(f"per_effect/{j}-{tag}/curve", lambda fitted=fitted: fx.sweep_rmse(run.test, fitted))
+        stage = run._stage(f"per_effect/{j}-" + "_".join(f"{x:.1f}" for x in chosen))
+        train, test = (fx.predict(df, left).withColumn("rating", F.col("rating") - F.col("prediction"))
+                       for df in (run.train, run.test))
+        fitted = fx.fit_effects(train, specs(j)[j:], grid, stage, row_effects=max(0, fx.DEFAULT_ROW_EFFECTS - j), mu=0.0)
+        curve = stage("curve", lambda: fx.sweep_rmse(test, fitted))
         best = curve.filter(F.col("rmse").isNotNull()).orderBy("rmse", "lambda_idx").limit(1)
-        chosen[j] = best.first()["lambda"]
+        found = best.first()
+        chosen[j] = found["lambda"]
+        settled = fitted.tables[0].select(_key, "n", F.array(F.get("b", found["lambda_idx"])).alias("b"))
+        left = fx.FittedEffects(left.mu, [0.0], [*left.specs, specs()[j]], [*left.tables, settled])
         row = best.select(F.lit(j + 1).alias("step"), F.lit(name).alias("effect"), "lambda_idx", "lambda", "rmse")
         rows = row if rows is None else rows.unionByName(row)
-    return rows
+
+    tag = "per_effect/final-" + "_".join(f"{x:.1f}" for x in chosen)
+    error = F.col("rating") - F.col("prediction")
+    rmse = run.store.value(f"{tag}/validation_rmse", lambda: fx.predict(
+        run.validation, fx.fit_effects(run.development, specs(), [0.0], run._stage(tag))).agg(F.sqrt(F.avg(error * error))).first()[0])
+    return rows.withColumn("validation_rmse", F.lit(rmse).cast("double"))

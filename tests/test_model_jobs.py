@@ -123,3 +123,33 @@ def test_ensemble_blend_not_worse_on_test(spark):
     assert rows[("test", "blend")]["rmse"] <= rows[("test", "additive")]["rmse"] + 1e-12
     assert rows[("test", "additive")]["rmse"] == pytest.approx(
         modelling.best_lambda(spark, SF).first()["rmse"], rel=1e-9)
+
+
+def test_a_stopped_run_resumes_from_its_written_stages(spark, tmp_path, monkeypatch):
+    from marquee.session import StageStore
+    from marquee.plans.model_run import RatingModelRun
+    read = lambda: tuple(spark.read.parquet(os.path.join(SF, f"{t}.parquet")) for t in ("ratings", "movies"))
+    started = lambda: RatingModelRun(spark, StageStore(spark, "resumed", root=str(tmp_path)), read)
+
+    # the first run stops while its train/test rows are being written
+    first, original = started(), StageStore.parquet
+    boom = F.when(F.pmod("user_id", F.lit(3)) == 0, F.raise_error(F.lit("stopped"))).otherwise(F.lit(1))
+
+    def stops(self, name, build, partition_by=None):
+        return original(self, name, (lambda: build().withColumn("stop", boom)) if name == "train_test" else build, partition_by)
+    with monkeypatch.context() as patch:
+        patch.setattr(StageStore, "parquet", stops)
+        with pytest.raises(Exception, match="stopped"):
+            first.train_test
+    assert first.store.has("holdout") and not first.store.has("train_test")
+
+    second, written = started(), []
+
+    def noted(self, name, build, partition_by=None):
+        return original(self, name, lambda: written.append(name) or build(), partition_by)
+    monkeypatch.setattr(StageStore, "parquet", noted)
+    resumed = second.train_test
+    assert written == ["train_test"]
+    whole = RatingModelRun.from_tables(spark, SF).train_test
+    rows = lambda df: sorted(map(str, df.select(sorted(whole.columns)).collect()))
+    assert rows(resumed) == rows(whole)
