@@ -132,6 +132,23 @@ def test_licence_notices_are_named_and_other_lines_are_not(spark):
         (0, 0, "reserved", True), (1000, 1, "mit", True), (1001, 0, "cc-by-nc", True), (1002, 0, "gpl", True)]
 
 
+def test_paragraphs_join_the_lines_of_a_sentence(spark):
+    rows = [(1, "One two\nthree four.\nfive\n\nsix\n  seven,\neight\nNine"), (2, ""), (3, "\n\n"), (3, "a\nb"), (None, "É\né\nx:\ny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.line_no, r.line) for r in licences.text_paragraphs(docs).collect())
+    assert got == [(0, 0, "É é x:"), (0, 3, "y"), (1, 0, "One two three four."), (1, 2, "five"),
+                   (1, 4, "six   seven, eight"), (1, 7, "Nine"), (3, 0, "a b")]
+
+
+def test_a_wrapped_licence_notice_is_one_paragraph(spark):
+    notice = ("Permission is hereby granted, free of\ncharge, to any person obtaining a copy\nof this software and associated\n"
+              "documentation files.")
+    rows = [(i, prose(20)) for i in range(300)] + [(1000, f"{prose(9)}.\n{notice}\n{prose(9)}")]
+    got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.line_no, r.line, r.family, r.confirmed) for r in got] == [(1000, 1, notice.replace("\n", " "), "mit", True)]
+    assert licences.licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 @pytest.mark.parametrize("least", [0.0, 1.0])
 def test_mixing_meets_its_targets(spark, least):
     word = {"aa": "abab baba aabb", "zz": "zyzy yzyz zzyy"}
