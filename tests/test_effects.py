@@ -116,3 +116,39 @@ def test_plain_model_needs_a_sweep_from_zero(spark):
     sweep = fx.fit_effects(rows, fx.regularized_specs(FIVE), [0.5, 1.0])
     with pytest.raises(ValueError):
         fx.plain_from_sweep(sweep)
+
+
+def test_a_long_grid_equals_single_fits_and_scores(spark):
+    """Nulls, copies, a user and a year without fitted rows, and a rating that is missing among the scored rows."""
+    schema = "user_id bigint, movie_id bigint, rating double, genres string, release_year int, rating_variety int"
+    rows = spark.createDataFrame(FIVE_ROWS, schema)
+    held = spark.createDataFrame([(1, 40, 4.5, "C", 1980, 3), (2, 30, 2.0, None, 2001, 2), (3, 20, 2.5, "B", None, 1), (4, 10, None, "A|B", 1995, 1),
+                                  (9, 10, 5.0, "A|B", 1995, 3), (1, 10, 5.0, "A|B", 1999, 3), (1, 99, 5.0, "B", None, 3)], schema)
+    grid = fx.lambda_grid(11)
+    for fixed in (None, 2.0):
+        specs = fx.regularized_specs(FIVE)
+        specs[0].fixed_lambda = fixed
+        sweep = fx.fit_effects(rows, specs, grid, scored=held)
+        together = {r["lambda_idx"]: r for r in fx.sweep_rmse(held, sweep).collect()}
+        apart = {r["lambda_idx"]: r for r in fx.sweep_rmse(held.select("*"), sweep).collect()}
+        for idx in (0, 4, 10):
+            single = fx.fit_effects(rows, specs, [grid[idx]])
+            for j in range(len(FIVE)):
+                assert effects_of(sweep, j, idx) == pytest.approx(effects_of(single, j))
+                assert {r[0]: r["b"][0] for r in fx.effect_at(sweep, j, idx).collect()} == pytest.approx(effects_of(single, j))
+            want = fx.sweep_rmse(held, single).first()
+            for got in (together[idx], apart[idx]):
+                assert got["n_scored"] == want["n_scored"] == 3 and got["lambda"] == grid[idx]
+                assert got["rmse"] == pytest.approx(want["rmse"], rel=1e-12)
+
+
+def test_a_long_grid_sends_no_array_per_row(spark):
+    """Neither rows nor users meet an array of the grid in a shuffle."""
+    rows = spark.createDataFrame(FIVE_ROWS, "user_id bigint, movie_id bigint, rating double, genres string, release_year int, rating_variety int")
+    written = {}
+
+    def noted(name, build):
+        written[name] = fx.checkpointed(name, build)
+        return written[name]
+    fx.fit_effects(rows, fx.regularized_specs(FIVE), fx.lambda_grid(11), noted)
+    assert "effect_user" not in written and "s" not in written["cells"].columns and "b" not in written["effect_movie"].columns
