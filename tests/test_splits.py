@@ -98,3 +98,16 @@ def test_nested_holdout_laws(spark, sf):
     assert counts["validation"] > 0 and counts["test"] > 0
     summary = splitting.split_summary(spark, tables_dir).collect()
     assert sum(r["n_rows"] for r in summary) == len(prep)
+
+
+def test_prepared_rows_are_shuffled_once(spark):
+    from marquee.operators.prepare import prepare_ratings, user_rating_variety, with_variety
+    from marquee.operators.split import number_copies
+    rows = spark.createDataFrame([(1, 10, 0.5, 7), (1, 10, 0.5, 7), (1, 20, 5.0, 8), (2, 10, 3.0, 9)], COLS + ", ts bigint")
+    movies = spark.createDataFrame([(10, "A (1999)", "Drama")], "movie_id bigint, title string, genres string")
+    got = prepare_ratings(number_copies(with_variety(rows)), movies, keep=("copy",))
+    want = {r["user_id"]: r["rating_variety"] for r in user_rating_variety(rows).collect()}
+    assert bag(got.select("user_id", "movie_id", "rating_variety", "copy", "release_year").collect()) == {
+        (1, 10, want[1], 1, 1999): 1, (1, 10, want[1], 2, 1999): 1, (1, 20, want[1], 1, None): 1, (2, 10, want[2], 1, 1999): 1}
+    plan = with_variety(rows).groupBy("user_id", "movie_id", "rating", "ts", "rating_variety").count()
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
