@@ -152,3 +152,11 @@ def test_a_long_grid_sends_no_array_per_row(spark):
         return written[name]
     fx.fit_effects(rows, fx.regularized_specs(FIVE), fx.lambda_grid(11), noted)
     assert "effect_user" not in written and "s" not in written["cells"].columns and "b" not in written["effect_movie"].columns
+
+
+def test_an_effect_from_cells_equals_one_from_rows(spark):
+    rows = spark.createDataFrame(FIVE_ROWS, "user_id bigint, movie_id bigint, rating double, genres string, release_year int, rating_variety int")
+    plain, pair = fx.fit_effects(rows, fx.plain_specs(FIVE), [0.0]), F.struct("genres", "release_year")
+    spec = fx.EffectSpec("pair", "pair")
+    from_rows = fx.with_effect(rows.withColumn("pair", pair), plain, spec)
+    assert effects_of(fx.with_cell_effect(plain, spec, pair), 5) == pytest.approx(effects_of(from_rows, 5))
