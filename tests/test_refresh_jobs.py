@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import end_of_ties, reach_of_unseen
+from marquee.operators.ranking import end_of_ties, join_ranked, reach_of_unseen
 from marquee.plans import forward, refresh
 from tests.conftest import DATA_ROOT
 from tests.helpers import assert_matches_sql
@@ -43,3 +43,12 @@ def test_genre_year_scores(spark, sf001):
     assert math.isclose(got["plain"].feed_rmse, last["rmse"], rel_tol=1e-9)
     assert all(0.3 < r[c] < 2 for r in got.values() for c in ("test_rmse", "validation_rmse", "feed_rmse"))
     assert got["plain"].feed_rmse != got["+genre_year"].feed_rmse
+
+
+def test_users_of_one_rank_are_dealt_over_many_keys(spark):
+    users = spark.range(3000).selectExpr("id AS user_id", "CASE WHEN id < 2900 THEN 1L ELSE id END AS rank")
+    items = spark.range(1, 3001).selectExpr("id AS rank", "id * 10 AS movie_id")
+    joined = join_ranked(users, items)
+    assert sorted(map(tuple, joined.select("user_id", "movie_id").collect())) == [(u, 10 if u < 2900 else u * 10) for u in range(3000)]
+    keys = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_spread" in keys.split("Join Inner")[1].split("\n")[0]
