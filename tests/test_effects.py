@@ -160,3 +160,12 @@ def test_an_effect_from_cells_equals_one_from_rows(spark):
     spec = fx.EffectSpec("pair", "pair")
     from_rows = fx.with_effect(rows.withColumn("pair", pair), plain, spec)
     assert effects_of(fx.with_cell_effect(plain, spec, pair), 5) == pytest.approx(effects_of(from_rows, 5))
+
+
+def test_effects_can_be_fitted_from_cells_alone(spark):
+    cells = spark.createDataFrame([("a", 1, 2, [4.0]), ("a", 2, 2, [0.0]), ("b", 1, 1, [3.0])], "genres string, year int, n long, s array<double>")
+    specs = [fx.EffectSpec("genres", "genres"), fx.EffectSpec("year", "year")]
+    fitted = fx.fit_cells(cells, fx.FittedEffects(0.0, [0.0], specs, row_effects=0))
+    assert {r["genres"]: r["effect"] for r in fx.effect_rows(fitted, 0).collect()} == {"a": 1.0, "b": 3.0}
+    # what the genres leave: 4 - 2 * 1 and 3 - 3 in year 1, 0 - 2 * 1 in year 2
+    assert {r["year"]: r["effect"] for r in fx.effect_rows(fitted, 1).collect()} == {1: pytest.approx(2 / 3), 2: -1.0}
