@@ -32,7 +32,7 @@ def nested_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, users and movies per split and first-round rating stratum."""
     run = RatingModelRun.from_tables(spark, tables_dir)
-    rows = run.nested.withColumn("stratum", stratum_of(F.col("rating"), run.outer_breaks))
+    rows = run.labelled.withColumn("stratum", stratum_of(F.col("rating"), run.outer_breaks))
     return rows.groupBy("split", "stratum").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"))

@@ -111,3 +111,14 @@ def test_prepared_rows_are_shuffled_once(spark):
         (1, 10, want[1], 1, 1999): 1, (1, 10, want[1], 2, 1999): 1, (1, 20, want[1], 1, None): 1, (2, 10, want[2], 1, 1999): 1}
     plan = with_variety(rows).groupBy("user_id", "movie_id", "rating", "ts", "rating_variety").count()
     assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_fits_write_only_the_held_rows_of_a_hold_out(spark, tmp_path):
+    from marquee.plans.model_run import RatingModelRun
+    from marquee.session import StageStore
+    ratings = spark.range(3000).selectExpr("id % 100 AS user_id", "id % 37 AS movie_id", "1 + CAST(id % 5 AS double) AS rating", "id AS ts")
+    movies = spark.range(37).selectExpr("id AS movie_id", "'A (1999)' AS title", "'Drama' AS genres")
+    run = RatingModelRun(spark, StageStore(spark, "held-rows", root=str(tmp_path)), lambda: (ratings, movies))
+    assert run.labelled.count() == 3000
+    assert spark.read.parquet(run.store.path_of("outer_held")).count() == 300
+    assert not run.store.has("holdout") and not run.store.has("train_test")
