@@ -122,3 +122,13 @@ def test_fits_write_only_the_held_rows_of_a_hold_out(spark, tmp_path):
     assert run.labelled.count() == 3000
     assert spark.read.parquet(run.store.path_of("outer_held")).count() == 300
     assert not run.store.has("holdout") and not run.store.has("train_test")
+
+
+def test_copies_are_numbered_in_the_sort_that_counts_the_variety(spark):
+    from marquee.operators.prepare import with_variety
+    rows = spark.createDataFrame([(1, 10, 0.5, 7), (1, 10, 0.5, 7), (1, 20, 5.0, 8), (2, 10, 3.0, 9)], COLS + ", ts bigint")
+    got = with_variety(rows, "copy")
+    assert bag(got.select("user_id", "movie_id", "copy", "rating_variety").collect()) == {
+        (1, 10, 1, 2): 1, (1, 10, 2, 2): 1, (1, 20, 1, 2): 1, (2, 10, 1, 1): 1}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1 and "Aggregate" not in plan
