@@ -169,3 +169,11 @@ def test_effects_can_be_fitted_from_cells_alone(spark):
     assert {r["genres"]: r["effect"] for r in fx.effect_rows(fitted, 0).collect()} == {"a": 1.0, "b": 3.0}
     # what the genres leave: 4 - 2 * 1 and 3 - 3 in year 1, 0 - 2 * 1 in year 2
     assert {r["year"]: r["effect"] for r in fx.effect_rows(fitted, 1).collect()} == {1: pytest.approx(2 / 3), 2: -1.0}
+
+
+def test_sums_are_added_up_before_they_are_shuffled(spark):
+    from marquee.operators.grid_sums import added
+    rows = spark.range(1000).selectExpr("0 AS part", "array(id % 2) AS codes", "1L AS n", "array(1.0D, CAST(id AS double)) AS s")
+    out = added(rows)
+    assert {tuple(r["codes"]): (r["n"], r["s"]) for r in out.collect()} == {(0,): (500, [500.0, 249500.0]), (1,): (500, [500.0, 250000.0])}
+    assert "MapInArrow" in out._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
