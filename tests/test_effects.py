@@ -177,3 +177,15 @@ def test_sums_are_added_up_before_they_are_shuffled(spark):
     out = added(rows)
     assert {tuple(r["codes"]): (r["n"], r["s"]) for r in out.collect()} == {(0,): (500, [500.0, 249500.0]), (1,): (500, [500.0, 250000.0])}
     assert "MapInArrow" in out._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+
+
+def test_a_single_fit_carries_only_what_an_effect_leaves_to_the_next_join(spark):
+    rows = spark.createDataFrame([(1, 7, 1, 0.5), (2, 7, 1, -0.5), (1, 8, 2, 1.0)], "k int, l int, c int, _e0 double")
+    table = lambda key: spark.createDataFrame([(1, 1, [0.25]), (2, 1, [0.5]), (7, 2, [0.125]), (8, 1, [0.0])], f"{key} int, n int, b array<double>")
+    fitted = fx.FittedEffects(0.0, [0.0], [fx.EffectSpec("k", "k"), fx.EffectSpec("l", "l")], [table("k"), table("l")])
+    sums = fx._grouped_sums(rows, ["c"], F.col("_e0"), fitted)
+    assert {r["c"]: (r["n"], r["s"]) for r in sums.collect()} == {1: (2, [-1.0]), 2: (1, [0.75])}
+    node = sums._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert node.left().output().size() == 3  # both keys and the residual
