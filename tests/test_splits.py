@@ -132,3 +132,28 @@ def test_copies_are_numbered_in_the_sort_that_counts_the_variety(spark):
         (1, 10, 1, 2): 1, (1, 10, 2, 2): 1, (1, 20, 1, 2): 1, (2, 10, 1, 1): 1}
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def _small_run(spark, root):
+    from marquee.plans.model_run import RatingModelRun
+    from marquee.session import StageStore
+    ratings = spark.range(3000).selectExpr("id % 100 AS user_id", "id % 37 AS movie_id", "1 + CAST(id % 5 AS double) AS rating", "id AS ts")
+    movies = spark.range(37).selectExpr("id AS movie_id", "'A (1999)' AS title", "'Drama' AS genres")
+    return RatingModelRun(spark, StageStore(spark, "bucketed", root=str(root)), lambda: (ratings, movies))
+
+
+def test_the_sets_of_a_run_are_grouped_by_user_without_moving(spark, tmp_path):
+    run = _small_run(spark, tmp_path)
+    for rows in (run.prepared, run.development, run.train):
+        plan = rows.groupBy("user_id").agg(F.sum("rating"))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan
+
+
+def test_another_session_reads_the_bucketed_stages(spark, tmp_path):
+    want = bag(_small_run(spark, tmp_path).train.collect())
+    for table in spark.catalog.listTables():
+        if spark.sql(f"DESCRIBE EXTENDED {table.name}").where(F.col("data_type").contains(str(tmp_path))).count():
+            spark.sql(f"DROP TABLE {table.name}")  # a new session has no such table; its files stay
+    again = _small_run(spark, tmp_path)
+    assert bag(again.train.collect()) == want
+    assert "Exchange hashpartitioning" not in again.train.groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString()
