@@ -33,9 +33,12 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, users and movies per split and first-round rating stratum."""
     run = RatingModelRun.from_tables(spark, tables_dir)
     rows = run.labelled.withColumn("stratum", stratum_of(F.col("rating"), run.outer_breaks))
-    return rows.groupBy("split", "stratum").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"))
+    part = ["split", "stratum"]
+    # apart, so that no row is sent once per count
+    users = rows.groupBy(*part, "user_id").agg(F.count(F.lit(1)).alias("n")).groupBy(*part).agg(
+        F.sum("n").alias("n_rows"), F.count("user_id").alias("n_users"))
+    movies = rows.groupBy(*part, "movie_id").agg(F.count(F.lit(1))).groupBy(*part).agg(F.count("movie_id").alias("n_movies"))
+    return users.join(movies, part)
 
 
 __all__ = ["stratified_split", "cold_start_repair", "holdout_split", "nested_holdout", "split_summary",
