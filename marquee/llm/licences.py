@@ -2,7 +2,7 @@
 
 A logistic regression learns the licence families from the notices below, ``reserved`` for texts
 whose owner keeps all rights and ``unknown`` for licences without a family of their own.  One more
-class, ``ordinary``, is learned from other paragraphs of the corpus, which are no notices.  Every
+class, ``ordinary``, is learned from all other paragraphs of the corpus, which are no notices.  Every
 paragraph of every text is scored, whole also where it is wrapped over several lines: its n-grams meet
 the classifier's weights in a join, so that paragraphs without a known n-gram cost nothing more.  A found
 family counts as confirmed when enough of the paragraph's n-grams stand in that family's notices.  Training and scoring run as built-in Spark functions.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from marquee.llm.common import read_table, texts, written
 
 UNKNOWN, ORDINARY = "unknown", "ordinary"
-#: Texts whose lines serve as background for the ordinary class, at most (about).
-MAX_BACKGROUND = 2_000
+#: What all ordinary lines weigh together, at most, so that they do not drown the notices in a large corpus.
+BACKGROUND_WEIGHT = 20_000.0
 #: Share of background lines that may pass for notices.
 FALSE_ALARMS = 0.0005
 
@@ -117,23 +117,32 @@ def notice_table(spark: SparkSession) -> DataFrame:
     return _json_table(spark, [{"family": f, "line": n} for f, ns in NOTICES.items() for n in ns], "family: string, line: string")
 
 
+def _ordinary_lines(docs: DataFrame, vocabulary: list[int]) -> DataFrame:
+    """(grams, n): how many different paragraphs hold just these n-grams of the vocabulary and name no licence or copyright.
+
+    To the classifier such paragraphs are equal, so it learns from every paragraph of the corpus at the size of this table.
+    """
+    lines = with_grams(text_paragraphs(docs).where(~F.lower("line").rlike("licen|copyright|permission|cc by|rights reserved")))
+    return (lines.where("grams IS NOT NULL")
+            .select(F.xxhash64("line").alias("line"), F.array_sort(F.filter("grams", lambda g: g.isin(vocabulary))).alias("grams"))
+            .distinct().groupBy("grams").agg(F.count("*").alias("n")))
+
+
 def train(docs: DataFrame) -> tuple[DataFrame, dict[str, float], float]:
     """(weights by n-gram and family, intercept by family, least probability of a notice).
 
-    ``docs`` gives the background lines; lines that name a licence or copyright are left out of it.
+    All paragraphs of ``docs`` are background, but for those that name a licence or copyright.
     """
     spark = docs.sparkSession
-    total = docs.count()
-    share = min(1.0, MAX_BACKGROUND / total) if total else 1.0
-    background = (text_paragraphs(docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)))
-                  .where(~F.lower("line").rlike("licen|copyright|permission|cc by|rights reserved"))
-                  .select(F.lit(ORDINARY).alias("family"), "line", F.lit(1.0).alias("weight")).distinct())
-    lines = written(with_grams(background.unionByName(notice_table(spark).withColumn("weight", F.lit(50.0)))).where("grams IS NOT NULL")
-                    .withColumn("grams", F.transform("grams", lambda g: g.cast("string")))
-                    .withColumn("label", F.array_position(F.array(*map(F.lit, NOTICES)), F.col("family")).cast("double") - 1), "notices")
+    strings = F.transform("grams", lambda g: g.cast("string")).alias("grams")
+    notices = with_grams(notice_table(spark)).where("grams IS NOT NULL").select("family", strings, F.lit(50.0).alias("weight"))
     # only n-grams of notices can speak for a family
-    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=4096).fit(
-        lines.where("weight > 1").select("grams"))
+    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=4096).fit(notices.select("grams"))
+    ordinary = written(_ordinary_lines(docs, [int(g) for g in vocabulary.vocabulary]), "ordinary")
+    lines_seen = ordinary.agg(F.sum("n")).first()[0] or 0
+    share = min(1.0, BACKGROUND_WEIGHT / max(1, lines_seen))
+    lines = written(notices.unionByName(ordinary.select(F.lit(ORDINARY).alias("family"), strings, (F.col("n") * share).alias("weight")))
+                    .withColumn("label", F.array_position(F.array(*map(F.lit, NOTICES)), F.col("family")).cast("double") - 1), "notices")
     model = LogisticRegression(regParam=0.002, weightCol="weight", maxIter=60, family="multinomial").fit(
         vocabulary.transform(lines).select("features", "label", "weight"))
     families = list(NOTICES)
@@ -141,23 +150,32 @@ def train(docs: DataFrame) -> tuple[DataFrame, dict[str, float], float]:
     weights = _json_table(spark, [{"gram": int(g), "weights": [round(float(w), 5) for w in matrix[:, k]]}
                                   for k, g in enumerate(vocabulary.vocabulary)], "gram: long, weights: array<double>")
     intercepts = dict(zip(families, map(float, model.interceptVector)))
-    seen = _probabilities(lines.where("weight = 1").select(
-        F.monotonically_increasing_id().alias("doc_id"), F.lit(0).alias("row"), F.lit(0).alias("line_no"), "line"), weights, intercepts)
-    lines_seen = max(1, lines.where("weight = 1").count())
-    worst = seen.orderBy(F.desc("notice")).limit(int(lines_seen * FALSE_ALARMS) + 1).collect()
-    allowed = int(lines_seen * FALSE_ALARMS)
-    return weights, intercepts, max(0.5, worst[allowed]["notice"] if len(worst) > allowed else 0.0)
+    # a set of n-grams takes the place of a line, and its number of paragraphs that of the text
+    seen = _scored(ordinary.select(F.xxhash64("grams").alias("doc_id"), F.lit(0).alias("row"), F.lit(0).alias("line_no"),
+                                   F.col("n").alias("line"), F.explode_outer("grams").alias("gram")), weights, intercepts)
+    steps = (seen.groupBy(F.floor(F.col("notice") * 10_000).alias("step")).agg(F.min("notice").alias("least"), F.sum("line").alias("n"))
+             .orderBy(F.desc("step")).collect())
+    allowed, passed = int(lines_seen * FALSE_ALARMS), 0
+    for step in steps:
+        passed += step["n"]
+        if passed > allowed:
+            return weights, intercepts, max(0.5, step["least"])
+    return weights, intercepts, 0.5
 
 
 def _probabilities(lines: DataFrame, weights: DataFrame, intercepts: dict[str, float]) -> DataFrame:
-    """(..., notice, family, probability) of every line with an n-gram of the vocabulary.
+    """(..., notice, family, probability) of every line with an n-gram of the vocabulary."""
+    # explode() would add a filter that works out the n-grams a second time
+    return _scored(with_grams(lines).select("doc_id", "row", "line_no", "line", F.explode_outer("grams").alias("gram")), weights, intercepts)
+
+
+def _scored(grams: DataFrame, weights: DataFrame, intercepts: dict[str, float]) -> DataFrame:
+    """The same from one row per line and n-gram.
 
     ``notice`` is the probability of all families together.  A notice of which no family holds half
     of that is of an unknown licence.
     """
     families = list(intercepts)
-    # explode() would add a filter that works out the n-grams a second time
-    grams = with_grams(lines).select("doc_id", "row", "line_no", "line", F.explode_outer("grams").alias("gram"))
     sums = grams.join(F.broadcast(weights), "gram").groupBy("doc_id", "row", "line_no").agg(
         F.first("line").alias("line"), *[F.sum(F.col("weights")[k]).alias(f"s{k}") for k in range(len(families))])
     scores = [F.col(f"s{k}") + F.lit(intercepts[f]) for k, f in enumerate(families)]

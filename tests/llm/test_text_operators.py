@@ -180,3 +180,10 @@ def test_classifiers_rank_held_out_rows(spark):
     assert all((got[i] >= 0.3) == (i % 3 != 0) for i in held)
     assert quality.train(stats.limit(0).withColumn("label", F.lit(1))) is None
     assert toxicity.train(table.limit(0).select("text", F.lit(1).alias("label"))).score(b"") < 0.5
+
+
+def test_licence_training_reads_every_text(spark):
+    from marquee.llm.licences import _ordinary_lines
+    # made-up texts, more than a bounded sample would hold
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('Line ', id, ' of a story.\\nThe end.') AS text")
+    assert _ordinary_lines(docs, [1]).agg({"n": "sum"}).first()[0] == 5001
